@@ -48,3 +48,17 @@ def reading_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "forecast_history")
+
+
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which a table's files can be streamed.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter; a table stored as a folder of part files is streamed as is.
+    """
+    path = table_path(folder, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
+        return path, None
+    return folder, f"{name}.parquet"
