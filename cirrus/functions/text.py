@@ -38,15 +38,19 @@ def is_integer_text(c) -> Column:
 
 
 def to_decimal(c) -> Column:
-    """Decimal text to double; NULL for NULL or anything else."""
+    """Decimal text to double; NULL for NULL or anything else.
+
+    The pattern decides what is a number; Spark's cast then trims the
+    surrounding white space itself.
+    """
     c = _col(c)
-    return F.when(is_decimal_text(c), strip_space(c).try_cast("double"))
+    return F.when(is_decimal_text(c), c.try_cast("double"))
 
 
 def to_integer(c) -> Column:
     """Integer text to bigint; NULL for NULL, fractions, exponents or overflow."""
     c = _col(c)
-    return F.when(is_integer_text(c), strip_space(c).try_cast("bigint"))
+    return F.when(is_integer_text(c), c.try_cast("bigint"))
 
 
 def normalise_description(c) -> Column:

@@ -30,14 +30,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cirrus.functions import compass, parse_iso_date, round_one_decimal, to_decimal, to_integer
-from cirrus.functions.text import is_decimal_text, is_integer_text
+from cirrus.functions.text import is_integer_text
 from cirrus.sources import schemas
 
 KEY_COLUMNS = ["payload_id", "run_id", "city", "fetched_at", "attempt", "status", "landed_at"]
 PAYLOAD_REJECTS = ["missing_key", "bad_json", "bad_shape", "bad_wind"]
 LEAF_ARRAY_DDL = "array<map<string,string>>"
+# With partial JSON results off, a type mismatch anywhere fails the whole record.
+WHOLE_RECORD_FAILURE = "spark.sql.json.enablePartialResults"
 
 
 def is_2xx(status="status") -> Column:
@@ -67,74 +70,133 @@ def _not_all_objects(arr: Column) -> Column:
     return F.coalesce(F.exists(arr, lambda x: x.isNull()), F.lit(False))
 
 
-def _day(d: Column, pos: Column) -> Column:
-    """Typed forecast day with its rollups and its day-level reject reason."""
+def _barrier(df: DataFrame) -> DataFrame:
+    """Re-emit the rows through a generator, which Catalyst cannot see through.
+
+    Filters on columns computed above it are not pushed below it, so an
+    expensive expression (the JSON parse) is never copied into a pushed
+    filter and evaluated again.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.array(row)))
+
+
+def _typed_day(d: Column, pos: Column) -> Column:
+    """A forecast day with every hourly value coerced once."""
     hourly = d["hourly"]
     slots = F.coalesce(hourly, F.array().cast(schemas.LEAF_ARRAY))
-    temps = F.filter(F.transform(slots, lambda h: to_decimal(h["tempC"])), lambda x: x.isNotNull())
-    hums = F.filter(F.transform(slots, lambda h: to_integer(h["humidity"])), lambda x: x.isNotNull())
-    bad_slot = F.exists(slots, lambda h: (h["tempC"].isNotNull() & ~is_decimal_text(h["tempC"]))
-                        | (h["humidity"].isNotNull() & ~is_integer_text(h["humidity"])))
-    bad_hourly = (hourly.isNotNull() & (F.size(hourly) == 0)) | F.coalesce(bad_slot, F.lit(False))
-    forecast_date = parse_iso_date(d["date"])
-    n_temps, n_hums = F.size(temps), F.size(hums)
-    temp_sum = F.aggregate(temps, F.lit(0.0), lambda acc, x: acc + x)
-    hum_sum = F.aggregate(hums, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    first_slot = F.coalesce(F.get(slots, 0), _empty_leaf())
     astro = F.coalesce(F.get(d["astronomy"], 0), _empty_leaf())
-    return F.struct(
-        pos.cast("int").alias("day_pos"),
-        forecast_date.alias("forecast_date"),
-        F.when(bad_hourly, F.lit("bad_hourly"))
-         .when(forecast_date.isNull(), F.lit("bad_date")).alias("reject"),
-        to_decimal(d["maxtempC"]).alias("max_temp_c"),
-        to_decimal(d["mintempC"]).alias("min_temp_c"),
-        F.when(n_temps > 0, round_one_decimal(temp_sum / n_temps)).alias("avg_temp_c"),
-        F.when(n_hums > 0, F.rint(hum_sum / n_hums).cast("bigint")).alias("avg_humidity"),
-        F.when(_has(first_slot, "precipMM"), to_decimal(first_slot["precipMM"]))
-         .otherwise(F.lit(0.0)).alias("total_rain_mm"),
-        F.aggregate(slots, F.lit(0.0),
-                    lambda acc, h: acc + F.coalesce(to_decimal(h["precipMM"]), F.lit(0.0)))
-         .alias("rain_sum_mm"),
-        _value_or(astro, "sunrise", "").alias("sunrise"),
-        _value_or(astro, "sunset", "").alias("sunset"),
-        F.transform(slots, lambda h, j: F.struct(
+
+    def typed_slot(h: Column, j: Column) -> Column:
+        return F.struct(
             j.cast("int").alias("slot"),
             to_integer(h["time"]).cast("int").alias("time_hhmm"),
             to_decimal(h["tempC"]).alias("temp_c"),
+            h["tempC"].isNotNull().alias("temp_given"),
             to_integer(h["humidity"]).alias("humidity"),
+            h["humidity"].isNotNull().alias("humidity_given"),
             to_decimal(h["precipMM"]).alias("precip_mm"),
+            _has(h, "precipMM").alias("has_precip"),
             to_integer(h["chanceofrain"]).alias("chance_of_rain"),
-        )).alias("slots"),
+        )
+
+    return F.struct(
+        pos.cast("int").alias("day_pos"),
+        parse_iso_date(d["date"]).alias("forecast_date"),
+        (hourly.isNotNull() & (F.size(hourly) == 0)).alias("hourly_empty"),
+        to_decimal(d["maxtempC"]).alias("max_temp_c"),
+        to_decimal(d["mintempC"]).alias("min_temp_c"),
+        _value_or(astro, "sunrise", "").alias("sunrise"),
+        _value_or(astro, "sunset", "").alias("sunset"),
+        F.transform(slots, typed_slot).alias("slots"),
+    )
+
+
+def _slot_sums(d: Column) -> Column:
+    """One pass over a typed day's slots: sums and counts of the present values."""
+    zero = F.struct(F.lit(0.0).alias("t"), F.lit(0).alias("nt"), F.lit(0).cast("bigint").alias("h"),
+                    F.lit(0).alias("nh"), F.lit(0.0).alias("rain"), F.lit(False).alias("bad"))
+
+    def add(acc: Column, s: Column) -> Column:
+        t, h = s["temp_c"], s["humidity"]
+        return F.struct(
+            F.when(t.isNotNull(), acc["t"] + t).otherwise(acc["t"]).alias("t"),
+            (acc["nt"] + F.when(t.isNotNull(), 1).otherwise(0)).alias("nt"),
+            F.when(h.isNotNull(), acc["h"] + h).otherwise(acc["h"]).alias("h"),
+            (acc["nh"] + F.when(h.isNotNull(), 1).otherwise(0)).alias("nh"),
+            (acc["rain"] + F.coalesce(s["precip_mm"], F.lit(0.0))).alias("rain"),
+            # A given value that is not number text spoils the whole day.
+            (acc["bad"] | (s["temp_given"] & t.isNull()) | (s["humidity_given"] & h.isNull())).alias("bad"),
+        )
+
+    return F.struct(d.alias("day"), F.aggregate(d["slots"], zero, add).alias("sums"))
+
+
+def _day(x: Column) -> Column:
+    """Rollups and the day-level reject reason of a typed day and its slot sums."""
+    d, sums = x["day"], x["sums"]
+    slots = d["slots"]
+    first = F.get(slots, 0)
+    bad_hourly = d["hourly_empty"] | sums["bad"]
+    return F.struct(
+        d["day_pos"].alias("day_pos"),
+        d["forecast_date"].alias("forecast_date"),
+        F.when(bad_hourly, F.lit("bad_hourly"))
+         .when(d["forecast_date"].isNull(), F.lit("bad_date")).alias("reject"),
+        d["max_temp_c"].alias("max_temp_c"),
+        d["min_temp_c"].alias("min_temp_c"),
+        F.when(sums["nt"] > 0, round_one_decimal(sums["t"] / sums["nt"])).alias("avg_temp_c"),
+        F.when(sums["nh"] > 0, F.rint(sums["h"] / sums["nh"]).cast("bigint")).alias("avg_humidity"),
+        F.when(F.coalesce(first["has_precip"], F.lit(False)), first["precip_mm"])
+         .otherwise(F.lit(0.0)).alias("total_rain_mm"),
+        sums["rain"].alias("rain_sum_mm"),
+        d["sunrise"].alias("sunrise"),
+        d["sunset"].alias("sunset"),
+        F.transform(slots, lambda s: F.struct(
+            s["slot"].alias("slot"), s["time_hhmm"].alias("time_hhmm"), s["temp_c"].alias("temp_c"),
+            s["humidity"].alias("humidity"), s["precip_mm"].alias("precip_mm"),
+            s["chance_of_rain"].alias("chance_of_rain"))).alias("slots"),
     )
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Per landed response row: keys, outcome, current fields and typed days.
 
+    The body is parsed once, wrapped in brackets as a one-element array: a
+    body with text after its value, or that is not a single object, then
+    fails to parse, and with partial results off any type mismatch anywhere
+    in the document fails the whole record. Each stage below binds its
+    expensive values (parsed document, nested texts, slot sums) to columns
+    or lambda variables so later stages read them instead of recomputing.
     Copies of a payload are not merged here; see :func:`decode_payloads`.
     """
+    responses.sparkSession.conf.set(WHOLE_RECORD_FAILURE, "false")
+    keys = [F.col(c) for c in KEY_COLUMNS]
     parse = is_2xx() & F.col("city").isNotNull() & F.col("fetched_at").isNotNull()
     body = F.col("body")
-    parsed = responses.select(
-        *KEY_COLUMNS,
-        F.when(parse, F.from_json(body, schemas.PAYLOAD, schemas.JSON_OPTIONS)).alias("doc"),
-        # A single JSON value with nothing after it: wrapping it in brackets
-        # must give a one-element array. from_json alone ignores trailing text.
-        F.when(parse, F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))).alias("n_values"),
-        body,
-    )
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    docs = F.when(parse, F.from_json(wrapped, T.ArrayType(schemas.PAYLOAD, True), schemas.JSON_OPTIONS))
+    stage1 = _barrier(responses.select(*keys, docs.alias("docs"), body))
+
+    docs = F.col("docs")
+    single = docs.isNotNull() & (F.size(docs) == 1) & F.get(docs, 0).isNotNull()
+    stage2 = stage1.select(*keys, F.when(single, F.get(docs, 0)).alias("doc"), body)
+
     doc = F.col("doc")
-    cc_arr, na_arr, days = doc["current_condition"], doc["nearest_area"], doc["weather"]
+    cc_arr, na_arr = doc["current_condition"], doc["nearest_area"]
     # Absent and JSON-null top-level arrays both read as NULL; the key list is
     # consulted only for those rows.
-    keys = F.when(cc_arr.isNull() | na_arr.isNull(), F.json_object_keys(body))
-    staged = parsed.select(*KEY_COLUMNS, "doc", "n_values", keys.alias("top_keys"))
-
-    top_keys = F.col("top_keys")
-    cc, na = _first_leaf(cc_arr), _first_leaf(na_arr)
-    country_arr = F.from_json(na["country"], LEAF_ARRAY_DDL)
-    desc_arr = F.from_json(cc["weatherDesc"], LEAF_ARRAY_DDL)
+    top_keys = F.when(doc.isNotNull() & (cc_arr.isNull() | na_arr.isNull()), F.json_object_keys(body))
+    stage3 = stage2.select(
+        *keys, doc.isNotNull().alias("parsed"), cc_arr.alias("cc_arr"), na_arr.alias("na_arr"),
+        doc["weather"].alias("weather"), _first_leaf(cc_arr).alias("cc"), _first_leaf(na_arr).alias("na"),
+        top_keys.alias("top_keys"))
+
+    cc, na, weather = F.col("cc"), F.col("na"), F.col("weather")
+    cc_arr, na_arr, top_keys = F.col("cc_arr"), F.col("na_arr"), F.col("top_keys")
+    wrong_elements = (_not_all_objects(cc_arr) | _not_all_objects(na_arr) | _not_all_objects(weather)
+                      | F.coalesce(F.exists(weather, lambda d: _not_all_objects(d["hourly"])
+                                            | _not_all_objects(d["astronomy"])), F.lit(False)))
 
     def present_null(arr: Column, key: str) -> Column:
         return arr.isNull() & F.coalesce(F.array_contains(top_keys, key), F.lit(False))
@@ -142,28 +204,33 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     def empty(arr: Column) -> Column:
         return arr.isNotNull() & (F.size(arr) == 0)
 
-    well_formed = (doc.isNotNull() & doc[schemas.CORRUPT_COLUMN].isNull()
-                   & (F.col("n_values") == 1))
-    wrong_elements = (_not_all_objects(cc_arr) | _not_all_objects(na_arr)
-                      | _not_all_objects(days)
-                      | F.coalesce(F.exists(days, lambda d: _not_all_objects(d["hourly"])
-                                            | _not_all_objects(d["astronomy"])), F.lit(False)))
-    bad_shape = (present_null(cc_arr, "current_condition") | empty(cc_arr)
-                 | present_null(na_arr, "nearest_area") | empty(na_arr)
+    shape_outer = present_null(cc_arr, "current_condition") | empty(cc_arr) \
+        | present_null(na_arr, "nearest_area") | empty(na_arr)
+    stage4 = stage3.select(
+        *keys, "cc", "na",
+        (~F.col("parsed") | wrong_elements).alias("bad_json"), shape_outer.alias("shape_outer"),
+        F.from_json(na["country"], LEAF_ARRAY_DDL).alias("country_arr"),
+        F.from_json(cc["weatherDesc"], LEAF_ARRAY_DDL).alias("desc_arr"),
+        weather.alias("weather"))
+    # Filters on the outcome stop here instead of re-deriving the inputs above.
+    stage4 = _barrier(stage4)
+
+    country_arr, desc_arr = F.col("country_arr"), F.col("desc_arr")
+    bad_shape = (F.col("shape_outer")
                  | (_has(na, "country") & (country_arr.isNull() | (F.size(country_arr) == 0)))
                  | (_has(cc, "weatherDesc") & (desc_arr.isNull() | (F.size(desc_arr) == 0))))
     wind_text = cc["winddirDegree"]
     bad_wind = _has(cc, "winddirDegree") & ~F.coalesce(is_integer_text(wind_text), F.lit(False))
     outcome = (F.when(~is_2xx(), F.lit("not_2xx"))
                .when(F.col("city").isNull() | F.col("fetched_at").isNull(), F.lit("missing_key"))
-               .when(~F.coalesce(well_formed, F.lit(False)) | wrong_elements, F.lit("bad_json"))
+               .when(F.col("bad_json"), F.lit("bad_json"))
                .when(bad_shape, F.lit("bad_shape"))
                .when(bad_wind, F.lit("bad_wind"))
                .otherwise(F.lit("ok")))
     country0 = F.coalesce(F.get(country_arr, 0), _empty_leaf())
     desc0 = F.coalesce(F.get(desc_arr, 0), _empty_leaf())
-    return staged.select(
-        *KEY_COLUMNS,
+    return stage4.select(
+        *keys,
         outcome.alias("outcome"),
         F.when(_has(na, "country"), _value_or(country0, "value", "IR"))
          .otherwise(F.lit("IR")).alias("country"),
@@ -180,7 +247,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         to_decimal(cc["visibility"]).alias("visibility_km"),
         to_decimal(cc["pressure"]).alias("pressure_mb"),
         to_integer(cc["uvIndex"]).alias("uv_index"),
-        F.transform(days, lambda d, i: _day(d, i)).alias("days"),
+        F.transform(F.transform(F.transform("weather", _typed_day), _slot_sums), _day).alias("days"),
     )
 
 

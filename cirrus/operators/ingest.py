@@ -79,22 +79,43 @@ def hourly_slots(decoded: DataFrame) -> DataFrame:
                     "s.chance_of_rain"))
 
 
+def flagged_quarantine_rows(decoded: DataFrame) -> DataFrame:
+    """Quarantine rows plus ``first_of_reason``: whether the row is its payload's
+    first rejection with that reason.
+
+    All rejections of a payload come from one decoded row: they are built as
+    one array per payload and exploded once, and the flag is computed inside
+    that row without a shuffle; counting flagged rows counts distinct
+    (payload, reason) pairs.
+    """
+    outcome = F.col("outcome")
+    reading = reading_reject()
+    reject_type = "struct<day_pos:int,reason:string,first:boolean>"
+    head_reason = F.when(outcome.isin(*PAYLOAD_REJECTS), outcome).when(outcome == "ok", reading)
+    head = F.when(head_reason.isNotNull(), F.array(F.struct(
+        F.lit(None).cast("int").alias("day_pos"), head_reason.alias("reason"), F.lit(True).alias("first"))))
+
+    def flag(d: Column) -> Column:
+        earlier = F.exists("days", lambda e: (e["reject"] == d["reject"]) & (e["day_pos"] < d["day_pos"]))
+        return F.struct(d["day_pos"].alias("day_pos"), d["reject"].alias("reason"), (~earlier).alias("first"))
+
+    days = F.when(outcome == "ok", F.transform(F.filter("days", lambda d: d["reject"].isNotNull()), flag))
+    empty = F.array().cast(f"array<{reject_type}>")
+    rejects = F.concat(F.coalesce(head.cast(f"array<{reject_type}>"), empty),
+                       F.coalesce(days.cast(f"array<{reject_type}>"), empty))
+    return (decoded.where(is_2xx())
+            .select("payload_id", "city", "fetched_at", F.explode(rejects).alias("r"))
+            .select("payload_id", F.col("r.day_pos").alias("day_pos"), "city", "fetched_at",
+                    F.col("r.reason").alias("reason"), F.col("r.first").alias("first_of_reason")))
+
+
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
     """Every rejection among 2xx payloads with the first failing reason.
 
     Payload-level and reading-level rows have a NULL ``day_pos``; day-level
     rows carry the day's position. Non-2xx responses never appear.
     """
-    two_xx = decoded.where(is_2xx())
-    outcome = F.col("outcome")
-    reading = reading_reject()
-    head = (two_xx.where(outcome.isin(*PAYLOAD_REJECTS) | ((outcome == "ok") & reading.isNotNull()))
-            .select("payload_id", F.lit(None).cast("int").alias("day_pos"), "city", "fetched_at",
-                    F.when(outcome == "ok", reading).otherwise(outcome).alias("reason")))
-    days = (_ok_days(two_xx).where(F.col("d.reject").isNotNull())
-            .select("payload_id", F.col("d.day_pos").alias("day_pos"), "city", "fetched_at",
-                    F.col("d.reject").alias("reason")))
-    return head.unionByName(days)
+    return flagged_quarantine_rows(decoded).drop("first_of_reason")
 
 
 def run_summary(decoded: DataFrame) -> DataFrame:

@@ -53,11 +53,11 @@ def outage_streaks(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
 
 # ---- decoded responses (no tables written) --------------------------------
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_payloads(tables.responses(spark, data_dir))
+    return decode.decode_payloads(tables.responses_for_parsing(spark, data_dir))
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.parse_responses(tables.responses(spark, data_dir))
+    return decode.parse_responses(tables.responses_for_parsing(spark, data_dir))
 
 
 def extract_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def stored_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
 # ---- queries over a data folder -------------------------------------------
 def _ingest_folder(spark: SparkSession, data_dir: str, warehouse: str | None) -> tuple[str, IngestResult]:
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    return warehouse, ingest_responses(spark, tables.responses(spark, data_dir), warehouse)
+    return warehouse, ingest_responses(spark, tables.responses_for_parsing(spark, data_dir), warehouse)
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejections per UTC fetch day and reason (rows without a stamp under a NULL date)."""
-    rows = ingest.quarantine_rows(decode.decode_payloads(tables.responses(spark, data_dir)))
+    rows = ingest.quarantine_rows(decode.decode_payloads(tables.responses_for_parsing(spark, data_dir)))
     return rows.groupBy(utc_date("fetched_at").alias("date"), "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.countDistinct("payload_id").cast("bigint").alias("n_payloads"),
@@ -124,7 +124,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly forecast values per city and time of day."""
-    slots = ingest.hourly_slots(decode.decode_payloads(tables.responses(spark, data_dir)))
+    slots = ingest.hourly_slots(decode.decode_payloads(tables.responses_for_parsing(spark, data_dir)))
     return (slots.where(F.col("time_hhmm").isNotNull())
             .groupBy("city", "time_hhmm").agg(
                 F.count(F.lit(1)).cast("bigint").alias("n_slots"),

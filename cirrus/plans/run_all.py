@@ -29,7 +29,7 @@ def run_everything(spark: SparkSession, data_dir: str, warehouse: str, out_dir:
     wh.create_all()
     legacy.migrate_readings(spark, tables.reading_history(spark, data_dir), warehouse)
     legacy.migrate_forecasts(spark, tables.forecast_history(spark, data_dir), warehouse)
-    ingest_responses(spark, tables.responses(spark, data_dir), warehouse)
+    ingest_responses(spark, tables.responses_for_parsing(spark, data_dir), warehouse)
 
     failed = crawl.failed_requests(tables.crawl_runs(spark, data_dir), tables.cities(spark, data_dir),
                                    tables.responses(spark, data_dir))

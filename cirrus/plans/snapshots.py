@@ -36,6 +36,6 @@ def read_snapshot_table(spark: SparkSession, warehouse: str) -> DataFrame:
 def upsert_snapshot_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the folder's accepted readings into the stored snapshot table and return it."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    readings = ingest.accepted_readings(decode.decode_payloads(tables.responses(spark, data_dir)))
+    readings = ingest.accepted_readings(decode.decode_payloads(tables.responses_for_parsing(spark, data_dir)))
     upsert_snapshot(spark, warehouse, readings)
     return read_snapshot_table(spark, warehouse)

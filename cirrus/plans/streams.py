@@ -20,7 +20,11 @@ def _drain(spark: SparkSession, start, data_dir: str, warehouse: str | None,
     warehouse = warehouse or scratch_path(spark, "warehouse")
     checkpoint = checkpoint or scratch_path(spark, "stream-checkpoint")
     source, pattern = tables.stream_location(spark, data_dir, "responses")
-    query = start(spark, source, warehouse, checkpoint, pattern=pattern)
+    options = {"pattern": pattern}
+    if pattern is not None and start is not jobs.stream_ingest:
+        # A table held in one file arrives as one split; spread the parse.
+        options["parse_partitions"] = spark.sparkContext.defaultParallelism
+    query = start(spark, source, warehouse, checkpoint, **options)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -44,11 +44,10 @@ LEAF = T.MapType(STR, STR, True)
 LEAF_ARRAY = T.ArrayType(LEAF, True)
 DAY = struct(("date", STR), ("maxtempC", STR), ("mintempC", STR),
              ("astronomy", LEAF_ARRAY), ("hourly", LEAF_ARRAY))
-CORRUPT_COLUMN = "_corrupt"
 PAYLOAD = struct(("current_condition", LEAF_ARRAY), ("nearest_area", LEAF_ARRAY),
-                 ("weather", T.ArrayType(DAY, True)), (CORRUPT_COLUMN, STR))
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE",
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                 ("weather", T.ArrayType(DAY, True)))
+# Strict JSON: no single quotes, NaN, comments or other extensions.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "allowUnquotedFieldNames": "false", "allowNumericLeadingZeros": "false",
                 "allowBackslashEscapingAnyCharacter": "false", "allowComments": "false"}
 

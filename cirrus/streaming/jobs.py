@@ -33,6 +33,7 @@ from cirrus.operators import decode, ingest
 from cirrus.operators.merge import forecast_order, merge_first, reading_order, replace_keys
 from cirrus.plans.ingest import write_decoded_batch
 from cirrus.sources import schemas
+from cirrus.sources.tables import spread
 from cirrus.sources.store import Warehouse
 
 LATEST_READINGS = "stream_latest_per_city"
@@ -59,6 +60,11 @@ def _start(frame: DataFrame, sink, checkpoint: str, mode: str, available_now: bo
     return writer.start()
 
 
+def _parse_input(stream: DataFrame, parse_partitions: int | None) -> DataFrame:
+    """Optionally spread each micro-batch before parsing (for sources with few, large files)."""
+    return stream.repartition(parse_partitions) if parse_partitions else stream
+
+
 def _stream_tag(checkpoint: str) -> str:
     return format(zlib.crc32(checkpoint.encode("utf-8")), "08x")
 
@@ -72,7 +78,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, warehouse: str, checkpoi
     tag = _stream_tag(checkpoint)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        decoded = decode.decode_payloads(batch).persist()
+        decoded = decode.decode_payloads(spread(batch)).persist()
         try:
             write_decoded_batch(wh, decoded, f"crawl-stream{tag}-{epoch_id:012d}")
         finally:
@@ -102,10 +108,10 @@ def _versioned_sink(wh: Warehouse, name: str, merge):
 
 def stream_latest_per_city(spark: SparkSession, source_dir: str, warehouse: str, checkpoint: str,
                            pattern: str | None = None, max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, parse_partitions: int | None = None) -> StreamingQuery:
     """Latest accepted reading per city, maintained as responses land."""
-    readings = ingest.accepted_readings(decode.decode_responses(
-        responses_stream(spark, source_dir, pattern, max_files_per_trigger)))
+    readings = ingest.accepted_readings(decode.decode_responses(_parse_input(
+        responses_stream(spark, source_dir, pattern, max_files_per_trigger), parse_partitions)))
     rank = F.struct(F.col("fetched_at"), (-F.col("payload_id")).alias("neg_id"))
     row = F.struct(*[F.col(c) for c in schemas.CURRENT_COLUMNS])
     latest = (readings.groupBy("city").agg(F.max_by(row, rank).alias("row"))
@@ -117,10 +123,10 @@ def stream_latest_per_city(spark: SparkSession, source_dir: str, warehouse: str,
 
 def stream_forecast_latest(spark: SparkSession, source_dir: str, warehouse: str, checkpoint: str,
                            pattern: str | None = None, max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, parse_partitions: int | None = None) -> StreamingQuery:
     """Newest forecast day per city and target date, maintained as responses land."""
-    days = ingest.forecast_days(decode.decode_responses(
-        responses_stream(spark, source_dir, pattern, max_files_per_trigger)))
+    days = ingest.forecast_days(decode.decode_responses(_parse_input(
+        responses_stream(spark, source_dir, pattern, max_files_per_trigger), parse_partitions)))
     rank = F.struct(F.col("fetched_at"), (-F.col("payload_id")).alias("neg_id"),
                     (-F.col("day_pos")).alias("neg_day"))
     row = F.struct(*[F.col(c) for c in schemas.FORECAST_COLUMNS])
@@ -135,23 +141,22 @@ def stream_forecast_latest(spark: SparkSession, source_dir: str, warehouse: str,
 # ---- counts ------------------------------------------------------------------
 def stream_quarantine_counts(spark: SparkSession, source_dir: str, warehouse: str, checkpoint: str,
                              pattern: str | None = None, max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, parse_partitions: int | None = None) -> StreamingQuery:
     """Rejections per UTC fetch hour and reason; redeliveries count once.
 
-    Two deduplications feed one aggregate: rejection rows by (payload, day)
-    for ``n_rows`` and (payload, reason) pairs for ``n_payloads``.
+    One deduplication on (payload, day) feeds one aggregate. ``n_payloads``
+    sums a per-row flag marking a payload's first rejection of each reason,
+    which equals the number of distinct payloads per reason.
     """
-    rows = (ingest.quarantine_rows(decode.decode_responses(
-        responses_stream(spark, source_dir, pattern, max_files_per_trigger)))
-        .where(F.col("fetched_at").isNotNull())
-        .withColumn("window_start", F.date_trunc("hour", "fetched_at")))
-    by_row = (rows.dropDuplicates(["payload_id", "day_pos"])
-              .select("window_start", "reason", F.lit(1).alias("row_hit"), F.lit(0).alias("payload_hit")))
-    by_payload = (rows.dropDuplicates(["payload_id", "reason"])
-                  .select("window_start", "reason", F.lit(0).alias("row_hit"), F.lit(1).alias("payload_hit")))
-    counts = by_row.unionByName(by_payload).groupBy("window_start", "reason").agg(
-        F.sum("row_hit").cast("bigint").alias("n_rows"),
-        F.sum("payload_hit").cast("bigint").alias("n_payloads"))
+    stream = _parse_input(responses_stream(spark, source_dir, pattern, max_files_per_trigger),
+                          parse_partitions)
+    rows = (ingest.flagged_quarantine_rows(decode.decode_responses(stream))
+            .where(F.col("fetched_at").isNotNull())
+            .withColumn("window_start", F.date_trunc("hour", "fetched_at"))
+            .dropDuplicates(["payload_id", "day_pos"]))
+    counts = rows.groupBy("window_start", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count(F.when(F.col("first_of_reason"), 1)).cast("bigint").alias("n_payloads"))
     sink = _versioned_sink(Warehouse(spark, warehouse), QUARANTINE_COUNTS,
                            lambda cur, upd: replace_keys(cur, upd, ["window_start", "reason"]))
     return _start(counts, sink, checkpoint, "update", available_now)
@@ -159,7 +164,7 @@ def stream_quarantine_counts(spark: SparkSession, source_dir: str, warehouse: st
 
 def stream_run_completeness(spark: SparkSession, source_dir: str, warehouse: str, checkpoint: str,
                             pattern: str | None = None, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, parse_partitions: int | None = None) -> StreamingQuery:
     """Per crawl run: distinct payloads, 2xx payloads, cities served, landing span."""
     stream = responses_stream(spark, source_dir, pattern, max_files_per_trigger)
     payloads = (stream.select("payload_id", "run_id", "status", "landed_at").dropDuplicates(["payload_id"])

@@ -157,5 +157,5 @@ def test_body_is_parsed_once(spark, small_dir):
     from cirrus.sources import tables
     decoded = decode.decode_payloads(tables.responses(spark, small_dir))
     text = decoded._jdf.queryExecution().executedPlan().toString()
-    assert text.count("from_json(StructField(current_condition") == 1
+    assert text.count("from_json(ArrayType(StructType(StructField(current_condition") == 1
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
