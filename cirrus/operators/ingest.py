@@ -96,7 +96,7 @@ def flagged_quarantine_rows(decoded: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("day_pos"), head_reason.alias("reason"), F.lit(True).alias("first"))))
 
     def flag(d: Column) -> Column:
-        earlier = F.exists("days", lambda e: (e["reject"] == d["reject"]) & (e["day_pos"] < d["day_pos"]))
+        earlier = F.exists("days", lambda e: e["reject"].eqNullSafe(d["reject"]) & (e["day_pos"] < d["day_pos"]))
         return F.struct(d["day_pos"].alias("day_pos"), d["reject"].alias("reason"), (~earlier).alias("first"))
 
     days = F.when(outcome == "ok", F.transform(F.filter("days", lambda d: d["reject"].isNotNull()), flag))

@@ -159,3 +159,15 @@ def test_body_is_parsed_once(spark, small_dir):
     text = decoded._jdf.queryExecution().executedPlan().toString()
     assert text.count("from_json(ArrayType(StructType(StructField(current_condition") == 1
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_first_rejection_flags(spark):
+    days = [{"date": "2024-06-01", "hourly": [{"tempC": "20"}]},
+            {"date": "bad", "hourly": [{"tempC": "20"}]},
+            {"date": "2024-06-03", "hourly": []},
+            {"hourly": [{"tempC": "20"}]}]
+    body = good_payload(weather=days)
+    body["current_condition"][0]["temp_C"] = "99"
+    rows = ingest.flagged_quarantine_rows(decode.decode_payloads(responses(spark, [body]))).collect()
+    got = sorted((r.day_pos if r.day_pos is not None else -1, r.reason, r.first_of_reason) for r in rows)
+    assert got == [(-1, "bad_temp", True), (1, "bad_date", True), (2, "bad_hourly", True), (3, "bad_date", False)]
