@@ -121,7 +121,10 @@ class Warehouse:
         self.create(spec)
         out = (rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
                .withColumn(schemas.FETCH_DATE, utc_date("fetched_at"))
-               .withColumn(schemas.BATCH, F.lit(batch_id)))
+               .withColumn(schemas.BATCH, F.lit(batch_id))
+               # Group rows of a day into few writers; adaptive execution splits a
+               # day that is too large for one task and merges small ones.
+               .hint("rebalance", schemas.FETCH_DATE))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(schemas.FETCH_DATE, schemas.BATCH).parquet(self.table_path(spec)))
 
