@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from cirrus.compare import diff
-from cirrus.plans import analysis, crawl, history, reports
+from cirrus.plans import analysis, crawl, history, ingest, legacy, reports, snapshots, streams
 from cirrus.plans.sql import reference_sql
 
 INPUTS = ["cities", "crawl_runs", "responses", "reading_history", "forecast_history"]
@@ -25,6 +25,17 @@ QUERIES = {
         "retry_profile", "late_arrivals", "delivery_duplicates", "city_name_variants", "outage_streaks"]},
     **{name: getattr(reports, name) for name in [
         "report_temperature", "report_trend", "report_heatmap", "report_bubble", "report_dashboard"]},
+    **{name: getattr(crawl, name) for name in [
+        "parse_responses", "extract_current", "explode_hourly", "rain_totals"]},
+    **{name: getattr(ingest, name) for name in [
+        "ingest_current", "ingest_forecast", "quarantine_rejects", "quarantine_summary", "hourly_profile",
+        "ingest_batch"]},
+    **{name: getattr(streams, name) for name in [
+        "stream_ingest", "stream_latest_per_city", "stream_forecast_latest", "stream_quarantine_counts",
+        "stream_run_completeness"]},
+    "upsert_snapshot_table": snapshots.upsert_snapshot_table,
+    "migrate_reading_history": legacy.migrate_reading_history,
+    "migrate_forecast_history": legacy.migrate_forecast_history,
 }
 SQL = reference_sql()
 
