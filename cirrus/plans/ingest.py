@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cirrus.functions import utc_date
 from cirrus.operators import decode, ingest
 from cirrus.session import checkpoint_dir, scratch_path
-from cirrus.sources import store, tables
+from cirrus.sources import schemas, store, tables
 from cirrus.sources.store import Warehouse
 
 CRAWL_BATCH_PREFIX = "crawl-"
@@ -31,23 +31,43 @@ class IngestResult:
 
 
 def processed_payloads(wh: Warehouse) -> DataFrame:
-    """Payload ids whose reading (or payload-level rejection) a crawl batch stored.
+    """``(fetch_date, payload_id)`` of payloads a crawl batch already stored.
 
     Every usable 2xx payload leaves exactly one such row: its reading in the
     current table or a reading- or payload-level rejection in quarantine.
+    ``fetch_date`` is the stored tables' partition column, so a join on it
+    lets Spark prune the stored side to the days present in a new batch
+    (dynamic partition pruning) instead of reading every stored id.
     """
-    current = wh.read(store.CURRENT, CRAWL_BATCH_PREFIX).select("payload_id")
-    rejected = (wh.read(store.QUARANTINE, CRAWL_BATCH_PREFIX)
-                .where(F.col("day_pos").isNull()).select("payload_id"))
+    key = [schemas.FETCH_DATE, "payload_id"]
+    current = wh.read(store.CURRENT, CRAWL_BATCH_PREFIX, with_partitions=True).select(*key)
+    rejected = (wh.read(store.QUARANTINE, CRAWL_BATCH_PREFIX, with_partitions=True)
+                .where(F.col("day_pos").isNull()).select(*key))
     return current.unionByName(rejected)
 
 
+def unprocessed(wh: Warehouse, decoded: DataFrame) -> DataFrame:
+    """Decoded payloads that no committed crawl batch has stored yet."""
+    done = processed_payloads(wh)
+    keyed = decoded.withColumn(schemas.FETCH_DATE, utc_date("fetched_at"))
+    # The batch's days (one row per day, so broadcasting them is bounded)
+    # narrow the stored ids by partition before the anti-join.
+    days = keyed.where(F.col(schemas.FETCH_DATE).isNotNull()).select(schemas.FETCH_DATE).distinct()
+    relevant = done.join(F.broadcast(days), schemas.FETCH_DATE, "left_semi")
+    stamped = keyed.where(F.col(schemas.FETCH_DATE).isNotNull()).join(
+        relevant, [schemas.FETCH_DATE, "payload_id"], "left_anti")
+    # Payloads without a stamp are stored only as rejections, in the NULL-date partition.
+    unstamped = keyed.where(F.col(schemas.FETCH_DATE).isNull()).join(
+        done.where(F.col(schemas.FETCH_DATE).isNull()).select("payload_id"), "payload_id", "left_anti")
+    return stamped.unionByName(unstamped).drop(schemas.FETCH_DATE)
+
+
 def write_decoded_batch(wh: Warehouse, decoded: DataFrame, batch_id: str) -> None:
     """Append one batch of decoded payloads to all three tables and commit it."""
     wh.create_all()
     if wh.is_committed(batch_id):
         return
-    fresh = decoded.join(processed_payloads(wh), "payload_id", "left_anti")
+    fresh = unprocessed(wh, decoded)
     wh.append(store.CURRENT, ingest.accepted_readings(fresh), batch_id)
     wh.append(store.FORECAST, ingest.forecast_days(fresh), batch_id)
     wh.append(store.QUARANTINE, ingest.quarantine_rows(fresh), batch_id)

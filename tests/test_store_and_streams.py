@@ -161,3 +161,13 @@ def test_run_all_writes_every_output(spark, small_dir, scratch):
                            "wind", "feels_like", "dashboard_forecast", "failed_requests"}
     assert counts["kpis"] == 4 and counts["bubble_legend"] == 2
     assert counts["heatmap"] == 4 * counts["temperature"]
+
+
+def test_rerun_prunes_stored_ids_by_day(spark, small_dir, scratch):
+    wh = os.path.join(scratch, "wh")
+    ingest_plan.ingest_batch(spark, small_dir, wh)
+    decoded = decode.decode_payloads(tables.responses(spark, small_dir))
+    fresh = ingest_plan.unprocessed(Warehouse(spark, wh), decoded)
+    assert fresh.where("outcome != 'not_2xx'").count() == 0
+    plan = fresh._jdf.queryExecution().executedPlan().toString().lower()
+    assert "dynamicpruning" in plan
