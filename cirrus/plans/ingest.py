@@ -35,9 +35,9 @@ def processed_payloads(wh: Warehouse) -> DataFrame:
 
     Every usable 2xx payload leaves exactly one such row: its reading in the
     current table or a reading- or payload-level rejection in quarantine.
-    ``fetch_date`` is the stored tables' partition column, so a join on it
-    lets Spark prune the stored side to the days present in a new batch
-    (dynamic partition pruning) instead of reading every stored id.
+    ``fetch_date`` is the stored tables' partition column, so filtering on
+    it prunes the stored side to the days present in a new batch instead of
+    reading every stored id.
     """
     key = [schemas.FETCH_DATE, "payload_id"]
     current = wh.read(store.CURRENT, CRAWL_BATCH_PREFIX, with_partitions=True).select(*key)
@@ -50,10 +50,12 @@ def unprocessed(wh: Warehouse, decoded: DataFrame) -> DataFrame:
     """Decoded payloads that no committed crawl batch has stored yet."""
     done = processed_payloads(wh)
     keyed = decoded.withColumn(schemas.FETCH_DATE, utc_date("fetched_at"))
-    # The batch's days (one row per day, so broadcasting them is bounded)
-    # narrow the stored ids by partition before the anti-join.
-    days = keyed.where(F.col(schemas.FETCH_DATE).isNotNull()).select(schemas.FETCH_DATE).distinct()
-    relevant = done.join(F.broadcast(days), schemas.FETCH_DATE, "left_semi")
+    # The batch's fetch days (at most one value per day) become a partition
+    # filter, so only those days of the stored tables are read. The decoded
+    # batch is checkpointed or persisted by the callers, so this is cheap.
+    days = [r[0] for r in keyed.where(F.col(schemas.FETCH_DATE).isNotNull())
+            .select(schemas.FETCH_DATE).distinct().collect()]
+    relevant = done.where(F.col(schemas.FETCH_DATE).isin(days))
     stamped = keyed.where(F.col(schemas.FETCH_DATE).isNotNull()).join(
         relevant, [schemas.FETCH_DATE, "payload_id"], "left_anti")
     # Payloads without a stamp are stored only as rejections, in the NULL-date partition.

@@ -169,5 +169,7 @@ def test_rerun_prunes_stored_ids_by_day(spark, small_dir, scratch):
     decoded = decode.decode_payloads(tables.responses(spark, small_dir))
     fresh = ingest_plan.unprocessed(Warehouse(spark, wh), decoded)
     assert fresh.where("outcome != 'not_2xx'").count() == 0
-    plan = fresh._jdf.queryExecution().executedPlan().toString().lower()
-    assert "dynamicpruning" in plan
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    filters = [line[line.index("PartitionFilters"):] for line in plan.split("\n") if "PartitionFilters" in line]
+    assert any("fetch_date#" in f and "INSET" in f for f in filters)
+    assert any("isnull(fetch_date" in f for f in filters)
