@@ -21,6 +21,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON type mismatch anywhere fails the whole record (the response decoder relies on it).
+    "spark.sql.json.enablePartialResults": "false",
 }
 
 
