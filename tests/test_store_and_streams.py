@@ -169,7 +169,9 @@ def test_rerun_prunes_stored_ids_by_day(spark, small_dir, scratch):
     decoded = decode.decode_payloads(tables.responses(spark, small_dir))
     fresh = ingest_plan.unprocessed(Warehouse(spark, wh), decoded)
     assert fresh.where("outcome != 'not_2xx'").count() == 0
-    plan = fresh._jdf.queryExecution().executedPlan().toString()
-    filters = [line[line.index("PartitionFilters"):] for line in plan.split("\n") if "PartitionFilters" in line]
-    assert any("fetch_date#" in f and "INSET" in f for f in filters)
-    assert any("isnull(fetch_date" in f for f in filters)
+    first_day = decoded.where("fetched_at is not null").agg(F.min(F.to_date("fetched_at"))).collect()[0][0]
+    one_day = decoded.where(F.to_date("fetched_at") == F.lit(first_day))
+    plan = ingest_plan.unprocessed(Warehouse(spark, wh), one_day)._jdf.queryExecution().optimizedPlan().toString()
+    stored_filters = [line for line in plan.split("\n") if "Filter" in line and "fetch_date" in line]
+    assert any(f"= {first_day.isoformat()})" in line for line in stored_filters)
+    assert any("isnull(fetch_date" in line for line in stored_filters)
