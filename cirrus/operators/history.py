@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions import parse_iso_date, parse_run_stamp
-from cirrus.operators.ingest import humidity_ok, temperature_ok
+from cirrus.operators.ingest import HUMIDITY_MAX, HUMIDITY_MIN, TEMP_MAX_C, TEMP_MIN_C
 
 READING_COLUMNS = ["id", "city", "country", "latitude", "longitude", "temp_c", "feels_like_c",
                    "humidity", "wind_speed_kmh", "wind_direction", "weather_desc",
@@ -32,8 +32,15 @@ def readings_from_store(current: DataFrame) -> DataFrame:
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
-    """Readings that pass validation and have a readable stamp."""
-    return readings.where(temperature_ok() & humidity_ok() & F.col("fetched_at").isNotNull())
+    """Readings that pass validation and have a readable stamp.
+
+    Written as plain comparisons (NULL fails a WHERE clause just as the
+    coalesced checks do) so that the bounds reach the Parquet scan.
+    """
+    temp, hum = F.col("temp_c"), F.col("humidity")
+    return readings.where((temp >= TEMP_MIN_C) & (temp <= TEMP_MAX_C)
+                          & (hum.isNull() | ((hum >= HUMIDITY_MIN) & (hum <= HUMIDITY_MAX)))
+                          & F.col("fetched_at").isNotNull())
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:

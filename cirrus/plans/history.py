@@ -25,8 +25,16 @@ def typed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.typed_forecasts(tables.forecast_history(spark, data_dir))
 
 
-def history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot.latest_per_city(typed_readings(spark, data_dir))
+def history_snapshot(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    """The snapshot of the folder's history, carrying only the columns a query needs.
+
+    The latest row per city is picked as one struct, which Spark cannot
+    prune afterwards, so each query names its columns up front; the Parquet
+    scan then reads only those plus what validation needs.
+    """
+    base = ["id", "city", "fetched_at"]
+    columns = base + [c for c in needed if c not in base] if needed else None
+    return snapshot.latest_per_city(typed_readings(spark, data_dir), columns)
 
 
 # ---- snapshot and its derivatives ---------------------------------------
@@ -52,51 +60,51 @@ def stale_cities(spark: SparkSession, data_dir: str, as_of=None,
 
 
 def temperature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.temperature_ranking(history_snapshot(spark, data_dir))
+    return metrics.temperature_ranking(history_snapshot(spark, data_dir, "temp_c"))
 
 
 def humidity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.humidity_ranking(history_snapshot(spark, data_dir))
+    return metrics.humidity_ranking(history_snapshot(spark, data_dir, "humidity"))
 
 
 def wind_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.wind_ranking(history_snapshot(spark, data_dir))
+    return metrics.wind_ranking(history_snapshot(spark, data_dir, "wind_speed_kmh"))
 
 
 def top_hottest(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return metrics.top_hottest(history_snapshot(spark, data_dir), k)
+    return metrics.top_hottest(history_snapshot(spark, data_dir, "temp_c"), k)
 
 
 def first_cities(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return metrics.first_cities(history_snapshot(spark, data_dir), k)
+    return metrics.first_cities(history_snapshot(spark, data_dir, "city"), k)
 
 
 def mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.mean_temperature(history_snapshot(spark, data_dir))
+    return metrics.mean_temperature(history_snapshot(spark, data_dir, "temp_c"))
 
 
 def city_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.city_count(history_snapshot(spark, data_dir))
+    return metrics.city_count(history_snapshot(spark, data_dir, "city"))
 
 
 def current_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.current_extremes(history_snapshot(spark, data_dir))
+    return metrics.current_extremes(history_snapshot(spark, data_dir, "temp_c", "humidity", "wind_speed_kmh"))
 
 
 def feels_like_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.feels_like_comparison(history_snapshot(spark, data_dir))
+    return metrics.feels_like_comparison(history_snapshot(spark, data_dir, "temp_c", "feels_like_c"))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.country_summary(history_snapshot(spark, data_dir))
+    return metrics.country_summary(history_snapshot(spark, data_dir, "country", "temp_c", "humidity"))
 
 
 def metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.metric_matrix(history_snapshot(spark, data_dir))
+    return metrics.metric_matrix(history_snapshot(spark, data_dir, "temp_c", "humidity", "wind_speed_kmh", "feels_like_c"))
 
 
 def wind_legend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.wind_legend(history_snapshot(spark, data_dir))
+    return metrics.wind_legend(history_snapshot(spark, data_dir, "wind_speed_kmh"))
 
 
 # ---- forecasts -----------------------------------------------------------
@@ -113,11 +121,11 @@ def forecast_series(spark: SparkSession, data_dir: str, from_date=None) -> DataF
 
 
 def hottest_forecast(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return fc.hottest_forecast(history_snapshot(spark, data_dir), typed_forecasts(spark, data_dir), k)
+    return fc.hottest_forecast(history_snapshot(spark, data_dir, "temp_c"), typed_forecasts(spark, data_dir), k)
 
 
 def first_cities_forecast(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return fc.first_cities_forecast(history_snapshot(spark, data_dir),
+    return fc.first_cities_forecast(history_snapshot(spark, data_dir, "city"),
                                     typed_forecasts(spark, data_dir), k)
 
 

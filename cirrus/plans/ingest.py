@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,10 +70,15 @@ def write_decoded_batch(wh: Warehouse, decoded: DataFrame, batch_id: str) -> Non
     wh.create_all()
     if wh.is_committed(batch_id):
         return
-    fresh = unprocessed(wh, decoded)
-    wh.append(store.CURRENT, ingest.accepted_readings(fresh), batch_id)
-    wh.append(store.FORECAST, ingest.forecast_days(fresh), batch_id)
-    wh.append(store.QUARANTINE, ingest.quarantine_rows(fresh), batch_id)
+    # Persisted only to share one anti-join between the three writes; a lost
+    # block is recomputed from the checkpointed or persisted input.
+    fresh = unprocessed(wh, decoded).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.append(store.CURRENT, ingest.accepted_readings(fresh), batch_id)
+        wh.append(store.FORECAST, ingest.forecast_days(fresh), batch_id)
+        wh.append(store.QUARANTINE, ingest.quarantine_rows(fresh), batch_id)
+    finally:
+        fresh.unpersist()
     wh.commit(batch_id, [s.name for s in store.STORED])
 
 
