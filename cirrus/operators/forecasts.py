@@ -32,10 +32,16 @@ def vintage_order(vintage: str = "earliest") -> list[Column]:
 
 
 def dedupe_forecast(forecasts: DataFrame, vintage: str = "earliest",
-                    extra_columns: list[str] | None = None) -> DataFrame:
-    """One row per exact ``(city, forecast_date)`` over all dates ever stored."""
-    columns = DEDUPED_COLUMNS + [c for c in (extra_columns or []) if c not in DEDUPED_COLUMNS]
-    return first_per_key(forecasts, ["city", "forecast_date"], vintage_order(vintage), columns)
+                    extra_columns: list[str] | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
+    """One row per exact ``(city, forecast_date)`` over all dates ever stored.
+
+    ``columns`` narrows the carried row (the chosen row is one struct, which
+    Spark cannot prune afterwards); by default every stored column is kept.
+    """
+    base = columns or DEDUPED_COLUMNS
+    keep = base + [c for c in (extra_columns or []) if c not in base]
+    return first_per_key(forecasts, ["city", "forecast_date"], vintage_order(vintage), keep)
 
 
 def forecast_series(deduped: DataFrame, from_date=None) -> DataFrame:
@@ -50,27 +56,29 @@ def forecast_series(deduped: DataFrame, from_date=None) -> DataFrame:
     return position_within(rows.select(*SERIES_COLUMNS), ["city"], [F.col("forecast_date")])
 
 
-def _forecast_of(cities: DataFrame, forecasts: DataFrame, vintage: str) -> DataFrame:
+def _forecast_of(cities: DataFrame, forecasts: DataFrame, vintage: str,
+                 columns: list[str]) -> DataFrame:
     """Deduplicated forecasts of a handful of cities carrying their ``pos``.
 
     The city list is at most ``k`` rows, so it is broadcast, and the forecast
     rows are narrowed to those cities before the dedup shuffle.
     """
     narrowed = forecasts.join(F.broadcast(cities.select("city", "pos")), "city")
-    return dedupe_forecast(narrowed, vintage, extra_columns=["pos"])
+    return dedupe_forecast(narrowed, vintage, extra_columns=["pos"], columns=columns)
 
 
 def hottest_forecast(snapshot: DataFrame, forecasts: DataFrame, k: int = 5,
                      vintage: str = "earliest") -> DataFrame:
     """Forecast rows of the ``k`` hottest cities; a city without any is skipped."""
-    rows = _forecast_of(top_hottest(snapshot, k), forecasts, vintage)
+    rows = _forecast_of(top_hottest(snapshot, k), forecasts, vintage, SERIES_COLUMNS)
     return rows.select(*SERIES_COLUMNS, "pos")
 
 
 def first_cities_forecast(snapshot: DataFrame, forecasts: DataFrame, k: int = 5,
                           vintage: str = "earliest") -> DataFrame:
     """Mean-temperature forecast of the first ``k`` snapshot cities."""
-    rows = _forecast_of(first_cities(snapshot, k), forecasts, vintage)
+    rows = _forecast_of(first_cities(snapshot, k), forecasts, vintage,
+                        ["city", "forecast_date", "avg_temp_c"])
     w = Window.partitionBy("city").orderBy("forecast_date")
     return rows.select("pos", "city", "forecast_date",
                        (F.row_number().over(w) - 1).cast("bigint").alias("day_pos"), "avg_temp_c")
