@@ -23,6 +23,7 @@ from cirrus.operators.decode import is_2xx
 
 # Statuses after which another attempt can succeed (NULL: no response came).
 RETRYABLE_STATUSES = [408, 429, 500, 502, 503, 504]
+# Request URL of the weather API, JSON format; '{city}' is replaced by the city as written.
 DEFAULT_TEMPLATE = "https://wttr.in/{city}?format=j1"
 PAYLOAD_COLUMNS = ["payload_id", "run_id", "city", "fetched_at", "attempt", "status", "landed_at"]
 
