@@ -107,3 +107,12 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(temp_c), GreaterThanOrEqual(temp_c,10.0)" in plan
     assert "ReadSchema: struct<city:string,temp_c:double>" in plan
+
+
+def test_request_manifest_is_an_equi_join(spark, small_dir):
+    from cirrus.plans import crawl
+    df = crawl.request_manifest(spark, small_dir)
+    df.count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "[day#" in plan and "salt#" in plan
