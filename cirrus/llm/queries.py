@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -40,3 +40,8 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and the copy that stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
