@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, toxicity
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -45,3 +45,21 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def held_out(doc_id="doc_id") -> Column:
+    """Whether a document belongs to the fifth whose labels no model may see."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel | None:
+    """Model of the labelled documents outside the held-out fifth."""
+    labels = _table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit(_table(spark, data_dir, "documents"), labels)
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    scores = toxicity.score(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
