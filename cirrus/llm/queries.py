@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, toxicity
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, secrets, toxicity
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -63,3 +63,12 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *[secrets.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]],
+        F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
+        secrets.written(F.col("spans")).alias("spans"))
