@@ -11,15 +11,17 @@ nearly independent of its length.
 
 Documents that agree in a band of coordinates become candidates. In each
 such bucket the member that agrees with most others acts as the centre, and
-every other member is compared with it exactly; members that are not similar
-to the centre are compared among themselves in the same way until none is
-left. No pair list of a bucket is ever made. Classes are the connected
-components of the links.
+every other member is compared with it exactly. Members that are not similar
+to the centre are split up by two more coordinates of their signatures and
+handled in the same way, until no bucket holds more than one. So the work on
+a bucket grows with its size and not with its pairs. Classes are the
+connected components of the links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -119,7 +121,7 @@ def shingle_sets(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: digest of its set, band values and the set itself."""
+    """Per document: digest of its set, band values, one byte of each coordinate and the set itself."""
     for batch in batches:
         for row, data, limits in text_slices(batch.column(1)):
             elements, first = shingle_sets(data, limits)
@@ -134,8 +136,9 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column(0).slice(row, len(digests)), pa.array(digests, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()),
                                          pa.array(bands.ravel().view(np.int64))),
+                pa.array([mark.tobytes() for mark in signature.astype(np.uint8)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(short)),
-            ], names=["doc_id", "node", "bands", "elements"])
+            ], names=["doc_id", "node", "bands", "marks", "elements"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -153,31 +156,32 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 def _links(signed: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` between the similar distinct sets of ``signed``."""
     nodes = signed.where(F.size("elements") > 0)
-    buckets = nodes.select("node", "bands").dropDuplicates(["node"]).select("node", F.posexplode("bands").alias("band", "value"))
+    buckets = nodes.select("node", "marks", "bands").dropDuplicates(["node"]).select(
+        "node", "marks", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = persisted(buckets.join(shared, ["band", "value"]))
     # The more documents a node meets in all its buckets, the more central it is.
     reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
-    members = persisted(members.join(reach, "node").select("band", "value", "node", "reach"))
-    sets = persisted(nodes.select("node", "elements")
-                     .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
-    links = None
+    members = persisted(members.drop("n").join(reach, "node"))
+    sets = persisted(nodes.select("node", "elements").join(reach, "node", "left_semi")
+                     .dropDuplicates(["node"]))
+    links = []
     while True:
         centres = (members.groupBy("band", "value")
                    .agg(F.max(F.struct("reach", "node")).alias("top"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").select("band", "value", F.col("top.node").alias("centre")))
         spokes = persisted(members.join(centres, ["band", "value"]).where("node != centre"))
-        pairs = spokes.select(F.least("node", "centre").alias("a"),
-                              F.greatest("node", "centre").alias("b")).distinct()
-        tested = persisted(_similar(pairs, sets, similarity))
-        found = tested.where("linked").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        apart = tested.where("not linked")
-        members = persisted(spokes.join(
-            apart, (F.least("node", "centre") == F.col("a")) & (F.greatest("node", "centre") == F.col("b")),
-            "left_semi").select("band", "value", "node", "reach"))
-        if members.groupBy("band", "value").count().where("count > 1").isEmpty():
-            return links.distinct()
+        if spokes.isEmpty():
+            return reduce(DataFrame.unionByName, links, spokes.select(
+                F.col("node").alias("a"), F.col("centre").alias("b")))
+        ends = [F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")]
+        tested = persisted(_similar(spokes.select(*ends).distinct(), sets, similarity))
+        links.append(tested.where("linked").select("a", "b"))
+        apart = spokes.select("*", *ends).join(tested.where("not linked"), ["a", "b"], "left_semi")
+        # The next two coordinates after those that the bucket's members share already.
+        following = F.pmod(F.col("band") * ROWS + ROWS + 2 * len(links) - 2, F.lit(BANDS * ROWS)) + 1
+        members = apart.select("band", F.xxhash64("value", F.substring("marks", following, F.lit(2)))
+                               .alias("value"), "node", "marks", "reach")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -192,7 +196,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = persisted(docs.select("doc_id", "text").mapInArrow(
-        _signed, f"doc_id {kind}, node binary, bands array<bigint>, elements array<int>"))
+        _signed, f"doc_id {kind}, node binary, bands array<bigint>, marks binary, elements array<int>"))
     component = connected_components(_links(signed, similarity))
     labelled = persisted(signed.select("doc_id", "node").join(component, "node", "left")
                          .select("doc_id", F.coalesce("component", "node").alias("component")))
