@@ -23,11 +23,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from cirrus.llm.remembered import Remembered
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # No match of the pattern reaches over a space that is followed by anything but white space.
 _SPACED = re.compile(r" (?=\S)").split
-# Entries that a worker remembers in each of its two generations.
-MEMORY = 250_000
 _NEVER = 1 << 60
 
 
@@ -37,24 +37,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Remembered(dict):
-    """A cache of ``make(key)`` that holds at most two generations of ``size`` entries."""
-
-    def __init__(self, make, size: int = MEMORY):
-        super().__init__()
-        self._make, self._size, self._older = make, size, {}
-
-    def __missing__(self, key):
-        value = self._older.get(key)
-        if value is None:
-            value = self._make(key)
-        if len(self) >= self._size:
-            self._older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
-
-
 class ByteBpe:
     """Encoder and decoder for one vocabulary of byte tokens and ranks."""
 

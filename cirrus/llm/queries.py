@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, secrets, toxicity
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, secrets, token_files, toxicity
+from cirrus.llm.common import shared_folder
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -72,3 +73,12 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[secrets.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]],
         F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
         secrets.written(F.col("spans")).alias("spans"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, write the ids to packed files and describe what these hold."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    path = shared_folder(spark, "tokens")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), vocabulary, 1, path)
+    return token_files.check_documents(spark, path)
