@@ -156,13 +156,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 def _links(signed: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` between the similar distinct sets of ``signed``."""
     nodes = signed.where(F.size("elements") > 0)
-    buckets = nodes.select("node", "marks", "bands").dropDuplicates(["node"]).select(
-        "node", "marks", F.posexplode("bands").alias("band", "value"))
+    buckets = nodes.select("node", "bands").dropDuplicates(["node"]).select(
+        "node", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = persisted(buckets.join(shared, ["band", "value"]))
     # The more documents a node meets in all its buckets, the more central it is.
     reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
-    members = persisted(members.drop("n").join(reach, "node"))
+    marks = nodes.select("node", "marks").join(reach, "node").dropDuplicates(["node"])
+    members = persisted(members.drop("n").join(marks, "node"))
     sets = persisted(nodes.select("node", "elements").join(reach, "node", "left_semi")
                      .dropDuplicates(["node"]))
     links = []
