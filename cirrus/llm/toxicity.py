@@ -1,24 +1,26 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
-One model is counted over texts labelled toxic and one over ordinary texts. A
-text's raw score is the difference of the log-likelihoods that both give it,
-divided by its length. The models predict each byte from the four before it,
-so that rare and inflected forms of an expression are recognised by the parts
-they share with known ones. Each backs off to shorter contexts of its own and
-both end in the same lowest orders, whose continuation counts are pooled over
-the classes: where neither model has seen a context, the text says nothing
-about its class.
+One model is counted over texts labelled toxic and one over ordinary texts;
+both give a probability to every run of six bytes, so that rare and inflected
+forms of an expression are recognised by the parts they share with known
+ones. Counts are discounted, and what that frees goes to all runs in
+proportion to the same backoff counts: in how many surroundings a run's end
+occurs, whatever the class.
+
+A toxic text is mostly ordinary language with toxic expressions in between.
+Its likelihood is therefore that of a mixture in which a small share of runs
+follows the toxic model. A text's raw score is the log-likelihood of the
+mixture less that of the ordinary model, divided by the text's length. Runs
+that the toxic texts never showed count as ordinary.
 
 Counting and smoothing are Spark aggregates over all labelled texts that take
-part. A finished model holds one value per known run of bytes and one per
-known context, in tables of fixed size that every worker can hold.
+part. A finished model is a table of fixed size that every worker can hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +30,23 @@ from pyspark.sql import functions as F
 from cirrus.llm.common import persisted
 from cirrus.llm.words import mix, text_slices
 
-ORDER = 5
-# From this order down both models use the same probabilities.
-SHARED = 2
-TAG_BIT = 48
+ORDER = 6
 DISCOUNT = 0.75
+# Share of a toxic text's runs that follow the toxic model.
+TOXIC_SHARE = 0.01
 # Labelled rows that a model is fitted on at most, an even sample where there are more.
 MAX_LABELLED = 1_000_000
-# Places in each of a model's two tables; of runs that share a place the most frequent stays.
+# Places in a model's table; of runs that share a place the most frequent stays.
 PLACES = 1 << 20
 # Raw scores are compared in steps of this size when the threshold is set.
-STEP = 1 / 2000
+STEP = 1 / 10000
 LOWEST = -20.0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
 def byte_runs(data: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """For each byte, it and the four before it as one integer, zeros before a text's start."""
+    """For each byte, it and the five before it as one integer, zeros before a text's start."""
     low = _LOWER[data].astype(np.int64)
     place = np.arange(len(data)) - np.repeat(limits[:-1], np.diff(limits))
     runs = low.copy()
@@ -66,54 +67,25 @@ def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.where(runs & 1, 0, counts))], names=["run", "toxic", "other"])
 
 
-def _last_bytes(order: int, run="run") -> Column:
-    return F.col(run).bitwiseAND(F.lit((1 << 8 * order) - 1))
+def _run_values(runs: DataFrame) -> DataFrame:
+    """``run, value, weight``: what each run of the toxic texts adds to a text's score.
 
-
-def _tagged(order: int, run="run") -> Column:
-    """Runs and contexts of all orders share a table; the order tells them apart."""
-    return F.col(run).bitwiseOR(F.lit(order << TAG_BIT))
-
-
-def _shared_backoff(runs: DataFrame) -> DataFrame:
-    """Kneser-Ney probabilities of the order ``SHARED``, pooled over the classes: ``run, chance``."""
-    pairs = runs.select("run").withColumn("context", F.shiftright("run", 8))
-    pairs = pairs.groupBy("run", "context").agg(F.count(F.lit(1)).alias("before"))
-    totals = pairs.groupBy("context").agg(F.sum("before").alias("all"), F.count(F.lit(1)).alias("kinds"))
-    single = pairs.groupBy(_last_bytes(1).alias("last")).agg(F.count(F.lit(1)).alias("follows"))
-    number = single.agg(F.sum("follows").alias("pairs"))
-    return (pairs.join(totals, "context").withColumn("last", _last_bytes(1)).join(single, "last")
-            .crossJoin(F.broadcast(number))
-            .select("run", ((F.greatest(F.col("before") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds")
-                             * F.col("follows") / F.col("pairs")) / F.col("all")).alias("chance")))
-
-
-def _smoothed(level: DataFrame, below: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
-    """Probabilities of one order's runs under both models, and what its contexts leave to ``below``."""
-    level = level.withColumn("context", F.shiftright("run", 8))
-    contexts = level.groupBy("context").agg(
-        F.sum("toxic").alias("all_toxic"), F.sum("other").alias("all_other"),
-        F.count_if(F.col("toxic") > 0).alias("kinds_toxic"), F.count_if(F.col("other") > 0).alias("kinds_other"))
-
-    def rest(name: str) -> Column:
-        return F.when(F.col(f"all_{name}") > 0,
-                      DISCOUNT * F.col(f"kinds_{name}") / F.col(f"all_{name}")).otherwise(F.lit(1.0))
-
-    contexts = contexts.select("*", rest("toxic").alias("rest_toxic"), rest("other").alias("rest_other"))
+    ``runs`` has the counts ``toxic`` and ``other`` of every run.
+    """
+    end = F.col("run").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)).alias("end")
+    ends = persisted(runs.groupBy(end).agg(F.count(F.lit(1)).alias("before")))
+    totals = runs.agg(*[f(name).alias(f"{kind}_{name}") for name in ("toxic", "other") for kind, f in (
+        ("all", F.sum), ("kinds", lambda n: F.count_if(F.col(n) > 0)))])
+    backoff = ends.agg(F.sum(F.col("before") * F.col("before")).alias("all_before"))
 
     def chance(name: str) -> Column:
-        own = F.when(F.col(name) > 0, (F.col(name) - DISCOUNT) / F.col(f"all_{name}")).otherwise(F.lit(0.0))
-        return (own + F.col(f"rest_{name}") * F.col(f"below_{name}")).alias(f"p_{name}")
+        freed = DISCOUNT * F.col(f"kinds_{name}") * F.col("before") / F.col("all_before")
+        return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + freed) / F.col(f"all_{name}")
 
-    lower = below.select(F.col("run").alias("shorter"), F.col("p_toxic").alias("below_toxic"),
-                         F.col("p_other").alias("below_other"))
-    known = (level.join(contexts, "context").withColumn("shorter", _last_bytes(order - 1))
-             .join(lower, "shorter")
-             .select("run", chance("toxic"), chance("other"), (F.col("toxic") + F.col("other")).alias("weight")))
-    left = contexts.select(_tagged(order, "context").alias("run"),
-                           F.log(F.col("rest_toxic") / F.col("rest_other")).alias("value"),
-                           (F.col("all_toxic") + F.col("all_other")).alias("weight"))
-    return known, left
+    return (runs.where("toxic > 0").withColumn("end", end).join(ends, "end")
+            .crossJoin(F.broadcast(totals.crossJoin(backoff)))  # a single row
+            .select("run", F.log(1 - TOXIC_SHARE + TOXIC_SHARE * chance("toxic") / chance("other"))
+                    .alias("value"), F.col("toxic").alias("weight")))
 
 
 def _placed(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -145,58 +117,36 @@ class Table:
     def _place(runs: np.ndarray) -> np.ndarray:
         return (mix(runs.view(np.uint64)) >> np.uint64(43)).astype(np.int64)
 
-    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(known, values)`` of ``runs``; the value of an unknown one is 0."""
+    def find(self, runs: np.ndarray) -> np.ndarray:
+        """The values of ``runs``, 0 for unknown ones."""
         place = self._place(runs)
-        known = self.keys[place] == runs
-        return known, np.where(known, self.values[place], 0)
+        return np.where(self.keys[place] == runs, self.values[place], 0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood differences of known runs and contexts, and the scale of the final score."""
+    """Log-likelihood differences of known runs, and the scale of the final score."""
 
     runs: Table
-    contexts: Table
     threshold: float = 0.0
     slope: float = 1.0
 
     def raw(self, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Length-normalised log-likelihood difference of each text; ``LOWEST`` for an empty one."""
-        runs = byte_runs(data, limits)
-        values = np.zeros(len(runs))
-        rest = np.arange(len(runs))
-        for order in range(ORDER, SHARED, -1):
-            run = runs[rest] & ((1 << 8 * order) - 1)
-            known, value = self.runs.find(run | order << TAG_BIT)
-            _, left = self.contexts.find(run >> 8 | order << TAG_BIT)
-            values[rest] += np.where(known, value, left)
-            rest = rest[~known]
-        sums = np.concatenate([[0.0], np.cumsum(values)])
+        values = self.runs.find(byte_runs(data, limits))
+        sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
         size = np.diff(limits)
         return np.where(size > 0, (sums[limits[1:]] - sums[limits[:-1]]) / np.maximum(size, 1), LOWEST)
 
 
 def _fit_values(labelled: DataFrame) -> ToxicityModel:
     """Model of ``text, toxic`` rows, without a threshold yet."""
-    counted = (labelled.select("text", F.col("toxic").cast("int"))
+    # Few large tasks count most repetitions of a run before anything is shuffled.
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    counted = (labelled.select("text", F.col("toxic").cast("int")).coalesce(tasks)
                .mapInArrow(_count_runs, "run bigint, toxic bigint, other bigint"))
-    levels = {ORDER: persisted(counted.groupBy("run").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))}
-    for order in range(ORDER - 1, SHARED - 1, -1):  # how many different bytes come before a run
-        levels[order] = persisted(levels[order + 1].groupBy(_last_bytes(order).alias("run")).agg(
-            F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("other") > 0).alias("other")))
-    pooled = _shared_backoff(levels[SHARED + 1].select(_last_bytes(SHARED).alias("run")))
-    below = pooled.select("run", F.col("chance").alias("p_toxic"), F.col("chance").alias("p_other"))
-    runs, contexts = [], []
-    for order in range(SHARED + 1, ORDER + 1):
-        known, left = _smoothed(levels[order], below, order)
-        below = known = persisted(known)
-        runs.append(known.select(_tagged(order).alias("run"), F.log(F.col("p_toxic") / F.col("p_other"))
-                                 .alias("value"), "weight"))
-        contexts.append(left)
-    return ToxicityModel(Table.of(*_placed(reduce(DataFrame.unionByName, runs))),
-                         Table.of(*_placed(reduce(DataFrame.unionByName, contexts))))
+    runs = persisted(counted.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    return ToxicityModel(Table.of(*_placed(_run_values(runs))))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
@@ -249,7 +199,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     labelled = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
     model = _fit_values(labelled.where(~F.col("unseen")))
     threshold, slope = _threshold(_scored(labelled.where("unseen"), model, ["toxic"]))
-    return ToxicityModel(model.runs, model.contexts, threshold, slope)
+    return ToxicityModel(model.runs, threshold, slope)
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
