@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, secrets, token_files, toxicity
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, repeated_passages, secrets, token_files, toxicity
 from cirrus.llm.common import shared_folder
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
@@ -82,3 +82,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_folder(spark, "tokens")
     token_files.write_tokens(_table(spark, data_dir, "documents"), vocabulary, 1, path)
     return token_files.check_documents(spark, path)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold."""
+    return repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")

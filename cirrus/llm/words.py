@@ -42,13 +42,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return table(_BASE), table(pow(_BASE, -1, 1 << 64))
 
 
-def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(sums, inverse)``: ``(sums[b] - sums[a]) * inverse[a]`` identifies ``data[a:b]``."""
-    size = max(1 << 22, 1 << int(len(data) + 1).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * power[:len(data)], out=sums[1:])
-    return sums, inverse
+def running_hashes(values: np.ndarray, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``values[start:start + length]`` for each start."""
+    power, inverse = _powers(max(1 << 22, 1 << int(len(values) + 1).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mix((sums[starts + length] - sums[starts]) * inverse[starts])
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -87,5 +86,4 @@ def word_spans(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word."""
-    sums, inverse = prefix_hashes(data)
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return running_hashes(BYTE_CODES[data], starts, ends - starts)
