@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -169,8 +170,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     repeated rows give repeated results.
     """
     def columns(encoder: ByteBpe, texts: Iterable[str]) -> list[pa.Array]:
-        encoded = [memoryview(encoder.encode(t)).cast("I").tolist() for t in texts]
-        return [pa.array(encoded, pa.list_(pa.int32()))]
+        encoded = [encoder.encode(text) for text in texts]
+        limits = np.cumsum([0, *map(len, encoded)]) // 4
+        ids = np.frombuffer(b"".join(encoded), np.int32)
+        return [pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(ids))]
 
     return _each(docs, ranks, "ids array<int>", columns)
 

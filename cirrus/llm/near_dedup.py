@@ -209,3 +209,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     return (labelled.withColumn("spread", spread).join(classes, ["component", "spread"])
             .select("doc_id", "class_id", "class_size",
                     F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each class, all columns unchanged.
+
+    Rows that share a ``doc_id`` stay or go together; they stay if one is kept.
+    """
+    dropped = (near_duplicates(docs, similarity).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+               .where("not kept").select(F.col("doc_id").alias("dropped_id")))
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("dropped_id")), "left_anti").select("row.*")
