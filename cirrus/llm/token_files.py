@@ -30,11 +30,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cirrus.llm.remembered import Remembered
-
 # A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 18
 _GROUP = 64
+# Words that a worker remembers.
+MEMORY = 1_000_000
+_BETWEEN = "\x01"
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -65,20 +66,43 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a vocabulary that never joins characters across a space."""
+    """Encodes texts with a vocabulary that never joins characters across white space.
+
+    Each word is encoded once and then remembered. New words are encoded
+    together, with a control character between them whose single id shows
+    where one ends.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        tokenizer = Tokenizer.from_str(vocabulary)
-
-        def encode(chunk: str) -> bytes:
-            return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
-
-        self._chunks = Remembered(encode)
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._between = self._ids(_BETWEEN)[0]
+        self._known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        ids = self._ids(f" {_BETWEEN} ".join(words))
+        ends = np.append(np.flatnonzero(ids == self._between), len(ids))
+        if len(ends) == len(words):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist()):
+                self._known[word] = data[4 * start:4 * end]
+                start = end + 1
+        else:  # a word holds the control character itself
+            self._known.update((word, self._ids(word).tobytes()) for word in words)
 
     def encode(self, text: str) -> np.ndarray:
-        chunks = self._chunks
-        return np.frombuffer(b"".join([chunks[chunk] for chunk in text.split(" ")]), np.uint32)
+        words = text.replace("\n", " ").split(" ")
+        new = set(words).difference(self._known)
+        if new:
+            if len(self._known) + len(new) > MEMORY:
+                self._known.clear()
+                new = set(words)
+            self._learn(list(new))
+        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
 
 
 _loaded: list = [None, None]
