@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.llm.slices import (
-    NULL_ID, SLICE_BYTES, Slice, answered, bucketed, by_bucket, contains, each_slice, in_several_slices, packed,
+    NULL_ID, SLICE_BYTES, Slice, answered, bucket_count, bucketed, by_bucket, contains, each_slice, in_several_slices, packed,
     shared_keys, slice_documents, unpacked)
 from cirrus.llm.words import mix, running_hashes, word_hashes, word_spans
 
@@ -112,7 +112,7 @@ def remove_repeated_passages(docs: DataFrame, slice_bytes: int = SLICE_BYTES) ->
     ``text`` are read.
     """
     slices = slice_documents(docs, slice_bytes)
-    buckets = max(slices.count(), 1)
+    buckets = bucket_count(slices)
 
     def symbols(one: Slice) -> np.ndarray:
         return np.unique(Windows(one).symbols(buckets))

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from cirrus.llm.common import persisted
 from cirrus.llm.words import text_slices
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
+# A bucket gets about as many keys as this many slices have.
+BUCKET_SLICES = 8
 # Stands for a null doc_id, which is smaller than any other.
 NULL_ID = np.iinfo(np.int64).min
 
@@ -68,6 +70,10 @@ def slice_documents(docs: DataFrame, size: int = SLICE_BYTES) -> DataFrame:
         run, "slice bigint, doc_ids binary, limits binary, texts binary"))
 
 
+def bucket_count(slices: DataFrame) -> int:
+    return -(-slices.count() // BUCKET_SLICES) or 1
+
+
 class Slice:
     """Documents of one slice: ``doc_ids`` and the bytes ``data[limits[i]:limits[i + 1]]``."""
 

@@ -44,7 +44,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def running_hashes(values: np.ndarray, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start:start + length]`` for each start."""
-    power, inverse = _powers(max(1 << 22, 1 << int(len(values) + 1).bit_length()))
+    power, inverse = _powers(max(1 << 20, 1 << int(len(values) + 1).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=sums[1:])
     return mix((sums[starts + length] - sums[starts]) * inverse[starts])
