@@ -59,7 +59,7 @@ def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the runs in a task's ``text``, apart for toxic and other texts."""
     for batch in batches:
         toxic = np.asarray(batch.column(1)).astype(np.int64)
-        for row, data, limits in text_slices(batch.column(0), 16_000_000):
+        for row, data, limits in text_slices(batch.column(0), 4_000_000):
             of_class = np.repeat(toxic[row:row + len(limits) - 1], np.diff(limits))
             runs, counts = np.unique(byte_runs(data, limits) << 1 | of_class, return_counts=True)
             yield pa.RecordBatch.from_arrays(
