@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from cirrus.llm.common import persisted
 
-LIST = 24
+LIST = 40
 TURNS = 5
 BEAM = 80
 # Vectors in a starting cell, and how many times cells are drawn.
 CELL = 512
 DRAWS = 3
 # Better pairs that a vector's surroundings propose to each member in one turn.
-PROPOSALS = 8
+PROPOSALS = 10
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         centre = np.asarray(batch.column(0))
         if not len(centre):
             continue
-        points = batch.column(3)
-        points = points.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(batch), -1)
+        points = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.float16).reshape(len(batch), -1)
         ids, worst = np.asarray(batch.column(1)), np.asarray(batch.column(2))
         cuts = [0, *(np.flatnonzero(np.diff(centre)) + 1).tolist(), len(centre)]
         for a, b in zip(cuts, cuts[1:]):
@@ -77,7 +76,7 @@ def _proposals(number: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, worst, points in _groups(batches):
             ids, first = np.unique(ids, return_index=True)
-            worst, points = worst[first], points[first]
+            worst, points = worst[first], points[first].astype(np.float32)
             if len(ids) < 2:
                 continue
             score = points @ points.T
@@ -92,6 +91,14 @@ def _proposals(number: int):
     return run
 
 
+def _compact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Points as half-precision numbers, scaled to a length of 1: enough to build the graph."""
+    for batch in batches:
+        points = [np.asarray(p.values) for p in batch.column(1)]
+        short = [(p / max(np.sqrt(p @ p), 1e-300)).astype(np.float16).tobytes() for p in points]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["id", "point"])
+
+
 def _meet(members: DataFrame, number: int) -> DataFrame:
     """Proposals ``node, other, score`` within groups of ``centre, id, worst, point``."""
     return (members.select("centre", "id", "worst", "point").repartition("centre").sortWithinPartitions("centre")
@@ -118,11 +125,12 @@ def neighbour_graph(points: DataFrame, seed: int = 0) -> DataFrame:
     size = len(points.select("point").first()[0]) if count else 1
     planes = max(count // CELL, 1).bit_length() - 1
     rng = np.random.default_rng(seed)
+    compact = persisted(points.mapInArrow(_compact, "id bigint, point binary"))
     started = None
     for draw in range(DRAWS):
         sides = [F.when(_dot("point", F.array(*[F.lit(float(x)) for x in rng.normal(size=size)])) > 0,
                         F.lit(1 << plane)).otherwise(F.lit(0)) for plane in range(planes)]
-        cells = persisted(points.withColumn("cell", sum(sides, F.lit(0).cast("bigint"))))
+        cells = persisted(points.select("id", sum(sides, F.lit(0).cast("bigint")).alias("cell")).join(compact, "id"))
         # A crowded cell is dealt out at random into several.
         parts = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
         members = cells.join(F.broadcast(parts), "cell").select(
@@ -135,7 +143,7 @@ def neighbour_graph(points: DataFrame, seed: int = 0) -> DataFrame:
         around = graph.unionByName(_reversed(graph)).select(F.col("node").alias("centre"), F.col("other").alias("id"))
         around = around.unionByName(points.select(F.col("id").alias("centre"), "id")).distinct()
         known = graph.groupBy("node").agg(F.min("score").alias("low"), F.count(F.lit(1)).alias("n"))
-        bounds = points.join(known, F.col("id") == F.col("node"), "left").select(
+        bounds = compact.join(known, F.col("id") == F.col("node"), "left").select(
             "id", "point", F.when(F.col("n") == LIST, F.col("low"))
             .otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
         graph = persisted(_lists(graph.unionByName(_meet(around.join(bounds, "id"), PROPOSALS))))
@@ -164,7 +172,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, beam: int = BEAM) -> D
     longest = members.agg(F.max(length).alias("longest"))  # a single row
     level = F.sqrt(F.greatest(F.col("longest") * F.col("longest") - length * length, F.lit(0.0)))
     points = persisted(members.where("id = vec_id").crossJoin(F.broadcast(longest)).select(
-        "id", F.concat("vector", F.array(level)).cast("array<float>").alias("point"), "vector"))
+        "id", F.concat("vector", F.array(level)).alias("point"), "vector"))
     graph = neighbour_graph(points.select("id", "point"))
 
     queries = persisted(rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")))
