@@ -24,8 +24,9 @@ def one_decimal_text(c) -> Column:
 
 
 def round_one_decimal(c) -> Column:
-    """Double rounded to one decimal, ties to even on the exact value."""
-    return one_decimal_text(c).cast("double")
+    """Double rounded to one decimal, ties to even on the exact value; an infinite one stays."""
+    c = _col(c)
+    return F.when(F.abs(c) < float("inf"), one_decimal_text(c).try_cast("double")).otherwise(c)
 
 
 def whole_number_text(c) -> Column:

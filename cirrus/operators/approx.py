@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions import normalise_description, utc_date
-from cirrus.operators.crawl import distinct_payloads
 from cirrus.operators.decode import is_2xx
 from cirrus.operators.readings import clean_readings
 
@@ -24,8 +23,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_daily_city_count(responses: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct cities with a 2xx response per UTC fetch day."""
-    ok = (distinct_payloads(responses)
-          .where(is_2xx() & F.col("city").isNotNull() & F.col("fetched_at").isNotNull()))
+    # Copies of a payload cannot change a distinct count.
+    ok = responses.where(is_2xx() & F.col("city").isNotNull() & F.col("fetched_at").isNotNull())
     return ok.groupBy(utc_date("fetched_at").alias("date")).agg(
         F.approx_count_distinct("city", rsd).cast("bigint").alias("approx_cities"))
 

@@ -6,9 +6,9 @@ days. Everything downstream (current readings, forecast days, hourly slots,
 quarantine) is a projection, filter or explode of this one DataFrame, so a
 job that needs several of them parses each body once.
 
-Parsing happens before the copies of a redelivered payload are dropped, so
-that the shuffle on ``payload_id`` moves compact typed columns instead of
-raw response bodies.
+Responses are shuffled on ``payload_id`` before parsing. That spreads the
+parsing over the cluster however the landed files are cut, and the copies of
+a redelivered payload then meet without another shuffle.
 
 Outcomes, first that applies:
 
@@ -18,7 +18,7 @@ Outcomes, first that applies:
                  is not an object; ``current_condition``, ``nearest_area`` or
                  ``weather`` present, non-null and not an array of objects;
                  a day's ``hourly`` or ``astronomy`` present, non-null and not
-                 an array of objects
+                 an array
 ``bad_shape``    ``current_condition``, ``nearest_area``, ``nearest_area[0].country``
                  or ``current_condition[0].weatherDesc`` present but NULL or empty
 ``bad_wind``     ``current_condition[0].winddirDegree`` present but NULL or not
@@ -81,16 +81,21 @@ def _barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(row)))
 
 
+def _leaf(text: Column) -> Column:
+    """An array element's JSON text as an object's values; NULL for anything else."""
+    return F.from_json(text, schemas.LEAF, schemas.JSON_OPTIONS)
+
+
 def _typed_day(d: Column, pos: Column) -> Column:
     """A forecast day with every hourly value coerced once."""
-    hourly = d["hourly"]
+    hourly = F.transform(d["hourly"], _leaf)
     slots = F.coalesce(hourly, F.array().cast(schemas.LEAF_ARRAY))
-    astro = F.coalesce(F.get(d["astronomy"], 0), _empty_leaf())
+    astro = F.coalesce(_leaf(F.get(d["astronomy"], 0)), _empty_leaf())
 
     def typed_slot(h: Column, j: Column) -> Column:
         return F.struct(
             j.cast("int").alias("slot"),
-            to_integer(h["time"]).cast("int").alias("time_hhmm"),
+            to_integer(h["time"]).try_cast("int").alias("time_hhmm"),
             to_decimal(h["tempC"]).alias("temp_c"),
             h["tempC"].isNotNull().alias("temp_given"),
             to_integer(h["humidity"]).alias("humidity"),
@@ -114,7 +119,7 @@ def _typed_day(d: Column, pos: Column) -> Column:
 
 def _slot_sums(d: Column) -> Column:
     """One pass over a typed day's slots: sums and counts of the present values."""
-    zero = F.struct(F.lit(0.0).alias("t"), F.lit(0).alias("nt"), F.lit(0).cast("bigint").alias("h"),
+    zero = F.struct(F.lit(0.0).alias("t"), F.lit(0).alias("nt"), F.lit(0.0).alias("h"),
                     F.lit(0).alias("nh"), F.lit(0.0).alias("rain"), F.lit(False).alias("bad"))
 
     def add(acc: Column, s: Column) -> Column:
@@ -146,7 +151,7 @@ def _day(x: Column) -> Column:
         d["max_temp_c"].alias("max_temp_c"),
         d["min_temp_c"].alias("min_temp_c"),
         F.when(sums["nt"] > 0, round_one_decimal(sums["t"] / sums["nt"])).alias("avg_temp_c"),
-        F.when(sums["nh"] > 0, F.rint(sums["h"] / sums["nh"]).cast("bigint")).alias("avg_humidity"),
+        F.when(sums["nh"] > 0, F.rint(sums["h"] / sums["nh"]).try_cast("bigint")).alias("avg_humidity"),
         F.when(F.coalesce(first["has_precip"], F.lit(False)), first["precip_mm"])
          .otherwise(F.lit(0.0)).alias("total_rain_mm"),
         sums["rain"].alias("rain_sum_mm"),
@@ -162,10 +167,10 @@ def _day(x: Column) -> Column:
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Per landed response row: keys, outcome, current fields and typed days.
 
-    The body is parsed once, wrapped in brackets as a one-element array: a
-    body with text after its value, or that is not a single object, then
-    fails to parse, and with partial results off any type mismatch anywhere
-    in the document fails the whole record. Each stage below binds its
+    The body is parsed once, as the first element of an array whose second is
+    a mark: unless exactly these two come out, the body is not a single JSON
+    value or has text after it. With partial results off, any type mismatch
+    anywhere in the document fails the whole record. Each stage below binds its
     expensive values (parsed document, nested texts, slot sums) to columns
     or lambda variables so later stages read them instead of recomputing.
     Copies of a payload are not merged here; see :func:`decode_payloads`.
@@ -174,12 +179,13 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     keys = [F.col(c) for c in KEY_COLUMNS]
     parse = is_2xx() & F.col("city").isNotNull() & F.col("fetched_at").isNotNull()
     body = F.col("body")
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{schemas.BODY_END}":"1"}}]'))
     docs = F.when(parse, F.from_json(wrapped, T.ArrayType(schemas.PAYLOAD, True), schemas.JSON_OPTIONS))
     stage1 = _barrier(responses.select(*keys, docs.alias("docs"), body))
 
     docs = F.col("docs")
-    single = docs.isNotNull() & (F.size(docs) == 1) & F.get(docs, 0).isNotNull()
+    single = ((F.size(docs) == 2) & F.get(docs, 0).isNotNull()
+              & F.get(docs, 1)[schemas.BODY_END].isNotNull())
     stage2 = stage1.select(*keys, F.when(single, F.get(docs, 0)).alias("doc"), body)
 
     doc = F.col("doc")
@@ -194,9 +200,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
     cc, na, weather = F.col("cc"), F.col("na"), F.col("weather")
     cc_arr, na_arr, top_keys = F.col("cc_arr"), F.col("na_arr"), F.col("top_keys")
-    wrong_elements = (_not_all_objects(cc_arr) | _not_all_objects(na_arr) | _not_all_objects(weather)
-                      | F.coalesce(F.exists(weather, lambda d: _not_all_objects(d["hourly"])
-                                            | _not_all_objects(d["astronomy"])), F.lit(False)))
+    wrong_elements = (_not_all_objects(cc_arr) | _not_all_objects(na_arr) | _not_all_objects(weather))
 
     def present_null(arr: Column, key: str) -> Column:
         return arr.isNull() & F.coalesce(F.array_contains(top_keys, key), F.lit(False))
@@ -253,7 +257,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def decode_payloads(responses: DataFrame) -> DataFrame:
     """One row per distinct ``payload_id`` (copies of a payload are identical)."""
-    return decode_responses(responses).dropDuplicates(["payload_id"])
+    return decode_responses(responses.repartition("payload_id")).dropDuplicates(["payload_id"])
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

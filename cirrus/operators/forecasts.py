@@ -90,17 +90,10 @@ def report_trend(snapshot: DataFrame, forecasts: DataFrame, k: int = 5) -> DataF
         "pos", "city", "forecast_date", "avg_temp_c", "min_temp_c", "max_temp_c")
 
 
-def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Rows equal in every column but ``id`` counted once (smallest id kept)."""
-    values = [c for c in forecasts.columns if c != "id"]
-    return forecasts.groupBy(*values).agg(F.min("id").alias("id")).select(*forecasts.columns)
-
-
 def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     """How each city-date forecast moved between its first and last vintage."""
-    rows = distinct_forecasts(forecasts)
     micros, ident = F.unix_micros("fetched_at"), F.col("id")
-    revisions = rows.groupBy("city", "forecast_date").agg(
+    revisions = forecasts.groupBy("city", "forecast_date").agg(
         F.countDistinct("fetched_at").alias("n_vintages"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),

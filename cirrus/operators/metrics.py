@@ -172,14 +172,11 @@ def report_temperature(snapshot: DataFrame) -> DataFrame:
 def report_dashboard(snapshot: DataFrame, as_of=None) -> DataFrame:
     """Key-figure cards with display labels and the as-of stamp.
 
-    ``as_of`` is the run's UTC instant; by default the newest stamp in the
-    snapshot, so the cards say how current the data is.
+    ``as_of`` is the UTC instant shown on the cards, by default the moment the
+    report is made.
     """
     kpis = current_extremes(snapshot)
-    if as_of is None:
-        instant = snapshot.agg(F.max("fetched_at")).scalar()
-    else:
-        instant = F.lit(as_of).cast("timestamp")
+    instant = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     kpi, value = F.col("kpi"), F.col("value")
     label = (F.when(value.isNull(), F.lit(None).cast("string"))
              .when(kpi.isin("hottest", "coolest"), celsius_label(value))

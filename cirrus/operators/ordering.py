@@ -7,7 +7,9 @@ a large share of all rows never lands whole in one task.
 ``with_position`` numbers rows in a total order without an unpartitioned
 window: rows are range-partitioned on the order, each partition is sorted
 locally, and a per-partition offset (a table with one row per partition, a
-proven bound) is added to the local row number.
+proven bound) is added to the local row number. The partitioned rows are
+stored first: range bounds are sampled anew each time a plan runs, and the
+offsets must belong to the very partitions that the rows are in.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrus.session import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -45,11 +49,13 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
     ``order`` must be a total order (end with a unique tie-break).
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+                          .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .checkpoint())
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

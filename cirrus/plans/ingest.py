@@ -70,6 +70,7 @@ def write_decoded_batch(wh: Warehouse, decoded: DataFrame, batch_id: str) -> Non
     wh.create_all()
     if wh.is_committed(batch_id):
         return
+    wh.begin(batch_id)
     # Persisted only to share one anti-join between the three writes; a lost
     # block is recomputed from the checkpointed or persisted input.
     fresh = unprocessed(wh, decoded).persist(StorageLevel.MEMORY_AND_DISK)
@@ -88,7 +89,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, warehouse: str,
 
     Re-running over the same responses stores nothing twice: payloads that a
     committed crawl batch already holds are skipped, and a retried
-    ``batch_id`` replaces only its own uncommitted partitions.
+    ``batch_id`` writes anew what its failed attempt left unfinished.
     """
     wh = Warehouse(spark, warehouse)
     batch_id = batch_id or store.new_batch_id(CRAWL_BATCH_PREFIX.rstrip("-"))
@@ -114,7 +115,7 @@ def stored_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
 # ---- queries over a data folder -------------------------------------------
 def _ingest_folder(spark: SparkSession, data_dir: str, warehouse: str | None) -> tuple[str, IngestResult]:
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    return warehouse, ingest_responses(spark, tables.responses_for_parsing(spark, data_dir), warehouse)
+    return warehouse, ingest_responses(spark, tables.responses(spark, data_dir), warehouse)
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -143,7 +144,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejections per UTC fetch day and reason (rows without a stamp under a NULL date)."""
-    rows = ingest.quarantine_rows(decode.decode_payloads(tables.responses_for_parsing(spark, data_dir)))
+    rows = ingest.quarantine_rows(decode.decode_payloads(tables.responses(spark, data_dir)))
     return rows.groupBy(utc_date("fetched_at").alias("date"), "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.countDistinct("payload_id").cast("bigint").alias("n_payloads"),
@@ -152,7 +153,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly forecast values per city and time of day."""
-    slots = ingest.hourly_slots(decode.decode_payloads(tables.responses_for_parsing(spark, data_dir)))
+    slots = ingest.hourly_slots(decode.decode_payloads(tables.responses(spark, data_dir)))
     return (slots.where(F.col("time_hhmm").isNotNull())
             .groupBy("city", "time_hhmm").agg(
                 F.count(F.lit(1)).cast("bigint").alias("n_slots"),

@@ -19,6 +19,10 @@ from cirrus.session import checkpoint_dir, scratch_path
 from cirrus.sources.reports import read_output, write_output
 
 
+# The outputs that make up the dashboard.
+DASHBOARD = ["kpis", "wind", "feels_like", "dashboard_forecast"]
+
+
 class EmptySnapshotError(RuntimeError):
     """No city has a valid stored reading, so there is nothing to report."""
 
@@ -99,4 +103,12 @@ def report_bubble(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def report_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      as_of=None) -> DataFrame:
-    return _single(spark, data_dir, "kpis", out_dir, as_of)
+    """Write the key figures and the panels beside them; return the key figures."""
+    checkpoint_dir(spark)
+    out_dir = out_dir or scratch_path(spark, "reports")
+    snapshot = hist.history_snapshot(spark, data_dir).checkpoint()
+    require_nonempty(snapshot)
+    datasets = report_datasets(snapshot, hist.typed_forecasts(spark, data_dir), as_of)
+    for name in DASHBOARD:
+        write_output(datasets[name](), out_dir, name)
+    return read_output(spark, out_dir, "kpis")

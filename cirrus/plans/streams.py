@@ -21,8 +21,7 @@ def _drain(spark: SparkSession, start, data_dir: str, warehouse: str | None,
     checkpoint = checkpoint or scratch_path(spark, "stream-checkpoint")
     source, pattern = tables.stream_location(spark, data_dir, "responses")
     options = {"pattern": pattern}
-    if pattern is not None and start is not jobs.stream_ingest:
-        # A table held in one file arrives as one split; spread the parse.
+    if start is not jobs.stream_ingest:  # which spreads its parsing itself
         options["parse_partitions"] = spark.sparkContext.defaultParallelism
     query = start(spark, source, warehouse, checkpoint, **options)
     query.awaitTermination()

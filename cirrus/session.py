@@ -57,9 +57,9 @@ def build_session(master: str = "local[*]", app_name: str = "cirrus",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in local tests, a fresh folder is created and
-    registered so that ``DataFrame.checkpoint`` works.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). Where
+    neither is set, a local session gets a fresh folder; on a cluster that
+    would be a folder the executors do not see, so it is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
@@ -68,6 +68,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir() or conf_dir
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="cirrus-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -76,8 +78,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     unique = f"{name}-{os.getpid()}-{next(_counter)}-{os.urandom(4).hex()}"
     return base.rstrip("/") + "/" + unique
 

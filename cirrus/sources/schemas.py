@@ -42,10 +42,13 @@ FORECAST_HISTORY = struct(("id", LONG), ("city", STR), ("forecast_date", STR),
 # ---- response payload ----------------------------------------------------
 LEAF = T.MapType(STR, STR, True)
 LEAF_ARRAY = T.ArrayType(LEAF, True)
+# Elements of a day's arrays may be anything; each arrives as its JSON text.
 DAY = struct(("date", STR), ("maxtempC", STR), ("mintempC", STR),
-             ("astronomy", LEAF_ARRAY), ("hourly", LEAF_ARRAY))
+             ("astronomy", T.ArrayType(STR, True)), ("hourly", T.ArrayType(STR, True)))
+# The decoder puts an object with this key behind each body to see that the body ended there.
+BODY_END = "end of body"
 PAYLOAD = struct(("current_condition", LEAF_ARRAY), ("nearest_area", LEAF_ARRAY),
-                 ("weather", T.ArrayType(DAY, True)))
+                 ("weather", T.ArrayType(DAY, True)), (BODY_END, STR))
 # Strict JSON: no single quotes, NaN, comments or other extensions.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "allowUnquotedFieldNames": "false", "allowNumericLeadingZeros": "false",

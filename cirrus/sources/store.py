@@ -3,15 +3,15 @@
 Layout under a warehouse folder::
 
     <root>/<table>/_schema.json                 declared schema (written once)
-    <root>/<table>/fetch_date=<d>/batch=<b>/    rows a batch wrote for a UTC day
-    <root>/_commits/<b>.json                     one marker per committed batch
+    <root>/<table>/fetch_date=<d>/batch=<b>@<a>/   rows an attempt at a batch wrote for a UTC day
+    <root>/_commits/<b>@<a>.json                    marker of the attempt that was committed
 
-A batch writes its partitions of every table it touches with dynamic
-partition overwrite, then writes its commit marker. Readers see only rows of
-committed batches, so a batch that fails half way leaves nothing visible,
-and re-running it replaces its own uncommitted partitions. Re-running
-already-stored input is a no-op because :meth:`Warehouse.append` callers
-anti-join new rows against the committed keys first.
+Each attempt at a batch writes partitions of its own in every table it
+touches, then the commit marker, which names the attempt. Readers see only
+rows of committed attempts. What an earlier, failed attempt left behind never
+becomes visible, even if other batches have stored the same rows meanwhile.
+Re-running already-stored input is a no-op because :meth:`Warehouse.append`
+callers anti-join new rows against the committed keys first.
 
 Parquet cannot commit several tables atomically; the commit marker is the
 single point at which all tables of a batch become visible together.
@@ -63,6 +63,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[str, str] = {}
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -110,18 +111,27 @@ class Warehouse:
         return sorted(n[:-5] for n in names if n.endswith(".json") and ".v" not in n)
 
     def is_committed(self, batch_id: str) -> bool:
-        return self._exists(self._path(COMMITS, f"{batch_id}.json"))
+        return any(name.split("@")[0] == batch_id for name in self.committed_batches())
+
+    def begin(self, batch_id: str) -> None:
+        """Start a new attempt at a batch; rows of earlier ones stay invisible."""
+        self._attempts[batch_id] = f"{batch_id}@{uuid.uuid4().hex[:12]}"
+
+    def _attempt(self, batch_id: str) -> str:
+        if batch_id not in self._attempts:
+            self.begin(batch_id)
+        return self._attempts[batch_id]
 
     def append(self, spec: TableSpec, rows: DataFrame, batch_id: str) -> None:
         """Write a batch's rows of one table, partitioned by UTC fetch date.
 
-        Dynamic partition overwrite replaces only this batch's partitions, so
-        a retried batch never duplicates its own rows.
+        Dynamic partition overwrite replaces only this attempt's partitions, so
+        appending twice in one attempt never duplicates rows.
         """
         self.create(spec)
         out = (rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
                .withColumn(schemas.FETCH_DATE, utc_date("fetched_at"))
-               .withColumn(schemas.BATCH, F.lit(batch_id))
+               .withColumn(schemas.BATCH, F.lit(self._attempt(batch_id)))
                # Group rows of a day into few writers; adaptive execution splits a
                # day that is too large for one task and merges small ones.
                .hint("rebalance", schemas.FETCH_DATE))
@@ -131,7 +141,7 @@ class Warehouse:
     def commit(self, batch_id: str, tables: list[str], info: dict | None = None) -> None:
         record = {"batch": batch_id, "tables": tables, **(info or {})}
         self._fs.mkdirs(self._Path(self._path(COMMITS)))
-        self._write_text(self._path(COMMITS, f"{batch_id}.json"), json.dumps(record))
+        self._write_text(self._path(COMMITS, f"{self._attempts.pop(batch_id, batch_id)}.json"), json.dumps(record))
 
     def read(self, spec: TableSpec, batch_prefix: str | None = None,
              with_partitions: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cirrus.session import configure
 from cirrus.sources import schemas
 
 INPUTS = {
@@ -26,7 +27,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table with its declared schema."""
+    """One landed table with its declared schema; dates derived from it are UTC dates."""
+    configure(spark)
     return spark.read.schema(INPUTS[name]).parquet(table_path(folder, name))
 
 
@@ -62,25 +64,3 @@ def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, s
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
         return path, None
     return folder, f"{name}.parquet"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned batch scan over the cluster before CPU-heavy work.
-
-    A table held in a few large files (or one row group) scans as a few
-    tasks; parsing response bodies is CPU-bound, so such a scan is
-    round-robin repartitioned to the default parallelism. A scan that
-    already has at least that many splits, as any large table does, is
-    returned unchanged, and streaming inputs are never touched.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def responses_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed responses, spread for parsing (see :func:`spread`)."""
-    return spread(responses(spark, folder))

@@ -4,8 +4,9 @@ Every job reads response files from a folder as they land and survives
 restarts through its checkpoint folder:
 
 ``stream_ingest``            the batch ingest per micro-batch (``foreachBatch``);
-                             batch ids derive from the checkpoint and epoch,
-                             so a replayed epoch is skipped or finished, and
+                             batch ids derive from Spark's id of the query and
+                             the epoch, so a replayed epoch is skipped or
+                             finished, a new checkpoint starts new batches, and
                              redelivered payloads are dropped against the
                              committed tables.
 ``stream_latest_per_city``   newest accepted reading per city; state is one
@@ -16,14 +17,16 @@ restarts through its checkpoint folder:
 ``stream_run_completeness``  payloads, successes and cities per crawl run.
 
 Stateful results are kept in versioned keyed tables of the warehouse: each
-micro-batch's updated keys are merged into the latest version, and the epoch
-that produced a version is recorded so a replayed epoch changes nothing.
+micro-batch's updated keys are merged into the latest version. Merging an
+epoch again gives the same rows, so a replayed epoch is simply merged. Counts
+belong to the query that made them: a query with a new checkpoint counts from
+the beginning and starts its table afresh.
 There is no watermark anywhere: nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
-import zlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +36,6 @@ from cirrus.operators import decode, ingest
 from cirrus.operators.merge import forecast_order, merge_first, reading_order, replace_keys
 from cirrus.plans.ingest import write_decoded_batch
 from cirrus.sources import schemas
-from cirrus.sources.tables import spread
 from cirrus.sources.store import Warehouse
 
 LATEST_READINGS = "stream_latest_per_city"
@@ -65,8 +67,9 @@ def _parse_input(stream: DataFrame, parse_partitions: int | None) -> DataFrame:
     return stream.repartition(parse_partitions) if parse_partitions else stream
 
 
-def _stream_tag(checkpoint: str) -> str:
-    return format(zlib.crc32(checkpoint.encode("utf-8")), "08x")
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """Spark's id of a streaming query, which its checkpoint keeps across restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 # ---- ingest ----------------------------------------------------------------
@@ -75,12 +78,11 @@ def stream_ingest(spark: SparkSession, source_dir: str, warehouse: str, checkpoi
                   available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch of landed responses to the stored tables."""
     wh = Warehouse(spark, warehouse)
-    tag = _stream_tag(checkpoint)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        decoded = decode.decode_payloads(spread(batch)).persist()
+        decoded = decode.decode_payloads(batch).persist()
         try:
-            write_decoded_batch(wh, decoded, f"crawl-stream{tag}-{epoch_id:012d}")
+            write_decoded_batch(wh, decoded, f"crawl-stream-{_query_id(spark, checkpoint)}-{epoch_id:012d}")
         finally:
             decoded.unpersist()
 
@@ -89,17 +91,19 @@ def stream_ingest(spark: SparkSession, source_dir: str, warehouse: str, checkpoi
 
 
 # ---- keyed latest rows -----------------------------------------------------
-def _versioned_sink(wh: Warehouse, name: str, merge):
-    """foreachBatch sink folding a micro-batch of updated keys into a versioned table."""
+def _versioned_sink(wh: Warehouse, name: str, checkpoint: str, merge, of_query: bool = False):
+    """foreachBatch sink folding a micro-batch of updated keys into a versioned table.
 
+    With ``of_query``, rows that a query with another checkpoint left are dropped first.
+    """
     def each(updates: DataFrame, epoch_id: int) -> None:
-        info = wh.version_info(name)
-        if info is not None and info.get("epoch", -1) >= epoch_id:
-            return
+        query = _query_id(wh.spark, checkpoint)
         current = wh.read_version(name, updates.schema)
+        if of_query and (wh.version_info(name) or {}).get("query") != query:
+            current = current.limit(0)
         merged = merge(current, updates).persist()
         try:
-            wh.write_version(name, merged, {"epoch": epoch_id})
+            wh.write_version(name, merged, {"query": query, "epoch": epoch_id})
         finally:
             merged.unpersist()
 
@@ -116,7 +120,7 @@ def stream_latest_per_city(spark: SparkSession, source_dir: str, warehouse: str,
     row = F.struct(*[F.col(c) for c in schemas.CURRENT_COLUMNS])
     latest = (readings.groupBy("city").agg(F.max_by(row, rank).alias("row"))
               .select(*[F.col(f"row.{c}").alias(c) for c in schemas.CURRENT_COLUMNS]))
-    sink = _versioned_sink(Warehouse(spark, warehouse), LATEST_READINGS,
+    sink = _versioned_sink(Warehouse(spark, warehouse), LATEST_READINGS, checkpoint,
                            lambda cur, upd: merge_first(cur, upd, ["city"], reading_order()))
     return _start(latest, sink, checkpoint, "update", available_now)
 
@@ -132,7 +136,7 @@ def stream_forecast_latest(spark: SparkSession, source_dir: str, warehouse: str,
     row = F.struct(*[F.col(c) for c in schemas.FORECAST_COLUMNS])
     latest = (days.groupBy("city", "forecast_date").agg(F.max_by(row, rank).alias("row"))
               .select(*[F.col(f"row.{c}").alias(c) for c in schemas.FORECAST_COLUMNS]))
-    sink = _versioned_sink(Warehouse(spark, warehouse), LATEST_FORECASTS,
+    sink = _versioned_sink(Warehouse(spark, warehouse), LATEST_FORECASTS, checkpoint,
                            lambda cur, upd: merge_first(cur, upd, ["city", "forecast_date"],
                                                         forecast_order()))
     return _start(latest, sink, checkpoint, "update", available_now)
@@ -157,8 +161,8 @@ def stream_quarantine_counts(spark: SparkSession, source_dir: str, warehouse: st
     counts = rows.groupBy("window_start", "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count(F.when(F.col("first_of_reason"), 1)).cast("bigint").alias("n_payloads"))
-    sink = _versioned_sink(Warehouse(spark, warehouse), QUARANTINE_COUNTS,
-                           lambda cur, upd: replace_keys(cur, upd, ["window_start", "reason"]))
+    sink = _versioned_sink(Warehouse(spark, warehouse), QUARANTINE_COUNTS, checkpoint,
+                           lambda cur, upd: replace_keys(cur, upd, ["window_start", "reason"]), of_query=True)
     return _start(counts, sink, checkpoint, "update", available_now)
 
 
@@ -180,8 +184,8 @@ def stream_run_completeness(spark: SparkSession, source_dir: str, warehouse: str
         F.sum("ok_hit").cast("bigint").alias("n_2xx"),
         F.sum("city_hit").cast("bigint").alias("n_cities_ok"),
         F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
-    sink = _versioned_sink(Warehouse(spark, warehouse), RUN_COMPLETENESS,
-                           lambda cur, upd: replace_keys(cur, upd, ["run_id"]))
+    sink = _versioned_sink(Warehouse(spark, warehouse), RUN_COMPLETENESS, checkpoint,
+                           lambda cur, upd: replace_keys(cur, upd, ["run_id"]), of_query=True)
     return _start(runs, sink, checkpoint, "update", available_now)
 
 

@@ -11,6 +11,7 @@ import json
 
 import pytest
 
+from cirrus.plans.ingest import ingest_responses, stored_current
 from cirrus.operators import decode, ingest
 
 STAMP = dt.datetime(2026, 9, 1, 4, 19, 1, tzinfo=dt.timezone.utc)
@@ -68,7 +69,10 @@ def test_reference_payload(spark):
     (None, "bad_json"),
     ("<html><body>503</body></html>", "bad_json"),
     ('{"current_condition": []} trailing', "bad_json"),
+    ('{"weather": null}] trailing', "bad_json"),
+    ('{"weather": null}, {"weather": null}', "bad_json"),
     ('{"weather": "x"}', "bad_json"),
+    ('{"current_condition": [{}], "weather": [{"hourly": [null], "astronomy": [1]}]}', "ok"),
     ('{"current_condition": ["x"]}', "bad_json"),
     ('{"weather": [{"date": "2024-06-01", "hourly": "x"}]}', "bad_json"),
     ('{"current_condition": []}', "bad_shape"),
@@ -171,3 +175,14 @@ def test_first_rejection_flags(spark):
     rows = ingest.flagged_quarantine_rows(decode.decode_payloads(responses(spark, [body]))).collect()
     got = sorted((r.day_pos if r.day_pos is not None else -1, r.reason, r.first_of_reason) for r in rows)
     assert got == [(-1, "bad_temp", True), (1, "bad_date", True), (2, "bad_hourly", True), (3, "bad_date", False)]
+
+
+@pytest.mark.parametrize("slot", [
+    {"time": "99999999999"}, {"tempC": "1e999"}, {"humidity": str(2**63 - 1)}, None, 1])
+def test_an_extreme_value_does_not_stop_the_good_payload_beside_it(spark, slot, scratch):
+    """The extreme values are made up for the test."""
+    odd = good_payload(weather=[{"date": "2024-06-01", "hourly": [slot, slot, slot]}])
+    result = ingest_responses(spark, responses(spark, [odd, good_payload()]), scratch)
+    assert result.summary.first().n_readings == 2
+    assert stored_current(spark, scratch).count() == 2
+    assert ingest.hourly_slots(decode.decode_payloads(responses(spark, [odd]))).count() == 3

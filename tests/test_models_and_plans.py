@@ -46,7 +46,7 @@ def made_up_history(spark, days=40, seed=11):
 def test_bias_correction_improves_held_out_error(spark):
     readings, forecasts, _ = made_up_history(spark)
     cutoff = "2026-07-25"
-    corrected = models.forecast_bias_correction(readings, forecasts, train_before=cutoff)
+    corrected = models.forecast_bias_correction(readings, forecasts, as_of=cutoff)
     observed = readings.select("city", F.to_date("fetched_at").alias("forecast_date"), F.col("temp_c").alias("obs"))
     held_out = corrected.where(F.col("forecast_date") >= cutoff).join(observed, ["city", "forecast_date"])
     errors = held_out.agg(F.avg(F.abs(F.col("avg_temp_c") - F.col("obs"))).alias("raw"),

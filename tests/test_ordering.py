@@ -23,6 +23,14 @@ def test_with_position_equals_sorted_index(spark):
     assert got == {r[0]: i for i, r in enumerate(expected)}
 
 
+def test_with_position_over_many_rows_and_further_columns(spark):
+    rows = (spark.range(200_000).withColumn("v", F.pmod(F.xxhash64("id"), F.lit(5000)))
+            .withColumn("note", F.concat(F.lit("row "), F.col("id").cast("string"))))
+    got = with_position(rows, [F.col("v"), F.col("id")], partitions=16).toPandas().sort_values(["v", "id"])
+    assert got["pos"].tolist() == list(range(200_000))
+    assert (got["note"] == "row " + got["id"].astype(str)).all()
+
+
 def test_with_position_on_one_row_and_empty(spark):
     one = spark.createDataFrame([(1, 1.0, "a")], "id long, v double, k string")
     assert [r.pos for r in with_position(one, [F.col("id")]).collect()] == [0]

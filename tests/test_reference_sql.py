@@ -24,7 +24,10 @@ QUERIES = {
         "request_manifest", "failed_requests", "resume_stopped_runs", "fetch_success_rate",
         "retry_profile", "late_arrivals", "delivery_duplicates", "city_name_variants", "outage_streaks"]},
     **{name: getattr(reports, name) for name in [
-        "report_temperature", "report_trend", "report_heatmap", "report_bubble", "report_dashboard"]},
+        "report_temperature", "report_trend", "report_heatmap", "report_bubble"]},
+    # The reference stamps the cards with the newest stored reading.
+    "report_dashboard": lambda spark, folder: reports.report_dashboard(
+        spark, folder, as_of=history.latest_per_city(spark, folder).agg({"fetched_at": "max"}).first()[0]),
     **{name: getattr(crawl, name) for name in [
         "parse_responses", "extract_current", "explode_hourly", "rain_totals"]},
     **{name: getattr(ingest, name) for name in [

@@ -175,3 +175,48 @@ def test_rerun_prunes_stored_ids_by_day(spark, small_dir, scratch):
     stored_filters = [line for line in plan.split("\n") if "Filter" in line and "fetch_date" in line]
     assert any(f"= {first_day.isoformat()})" in line for line in stored_filters)
     assert any("isnull(fetch_date" in line for line in stored_filters)
+
+
+def test_retry_after_another_batch_stored_the_same_payloads(spark, small_dir, scratch):
+    root = os.path.join(scratch, "wh")
+    landed = tables.responses(spark, small_dir)
+    expected = ingest.accepted_readings(decode.decode_payloads(landed)).count()
+    # The first attempt dies before its commit.
+    Warehouse(spark, root).append(
+        store.CURRENT, ingest.accepted_readings(decode.decode_payloads(landed)), "crawl-a")
+    ingest_responses(spark, landed, root, "crawl-b")
+    ingest_responses(spark, landed, root, "crawl-a")
+    assert stored_current(spark, root).count() == expected
+
+
+def test_new_files_are_ingested_after_a_checkpoint_is_reset(spark, small_dir, scratch):
+    root, source, checkpoint = (os.path.join(scratch, name) for name in ("wh", "landed", "checkpoint"))
+    landed = tables.responses(spark, small_dir)
+    early = landed.where("payload_id % 2 = 0")
+    early.coalesce(1).write.parquet(source)
+    jobs.stream_ingest(spark, source, root, checkpoint).awaitTermination()
+    os.rename(checkpoint, checkpoint + "-old")
+    landed.where("payload_id % 2 = 1").coalesce(1).write.mode("append").parquet(source)
+    jobs.stream_ingest(spark, source, root, checkpoint).awaitTermination()
+    expected = ingest.accepted_readings(decode.decode_payloads(landed)).count()
+    assert stored_current(spark, root).count() == expected
+
+
+@pytest.mark.parametrize("start, name", [
+    (jobs.stream_latest_per_city, jobs.LATEST_READINGS), (jobs.stream_forecast_latest, jobs.LATEST_FORECASTS),
+    (jobs.stream_quarantine_counts, jobs.QUARANTINE_COUNTS), (jobs.stream_run_completeness, jobs.RUN_COMPLETENESS)])
+def test_a_stateful_stream_replays_an_epoch_that_was_not_recorded(spark, small_dir, scratch, start, name):
+    root, source, checkpoint = (os.path.join(scratch, part) for part in ("wh", "landed", "checkpoint"))
+    tables.responses(spark, small_dir).coalesce(1).write.parquet(source)
+    start(spark, source, root, checkpoint).awaitTermination()
+    wh = Warehouse(spark, root)
+
+    def rows() -> list:
+        path = os.path.join(root, name, f"version={wh.latest_version(name)}")
+        return sorted(map(str, spark.read.parquet(path).collect()))
+
+    before = rows()
+    commits = os.path.join(checkpoint, "commits")
+    os.rename(commits, os.path.join(scratch, "lost commits"))  # as if Spark died before recording the epoch
+    start(spark, source, root, checkpoint).awaitTermination()
+    assert rows() == before
