@@ -184,9 +184,9 @@ def test_retry_after_another_batch_stored_the_same_payloads(spark, small_dir, sc
     # The first attempt dies before its commit.
     Warehouse(spark, root).append(
         store.CURRENT, ingest.accepted_readings(decode.decode_payloads(landed)), "crawl-a")
-    ingest_responses(spark, landed, root, "crawl-b")
-    ingest_responses(spark, landed, root, "crawl-a")
-    assert stored_current(spark, root).count() == expected
+    ingest_plan.ingest_responses(spark, landed, root, "crawl-b")
+    ingest_plan.ingest_responses(spark, landed, root, "crawl-a")
+    assert ingest_plan.stored_current(spark, root).count() == expected
 
 
 def test_new_files_are_ingested_after_a_checkpoint_is_reset(spark, small_dir, scratch):
@@ -199,7 +199,7 @@ def test_new_files_are_ingested_after_a_checkpoint_is_reset(spark, small_dir, sc
     landed.where("payload_id % 2 = 1").coalesce(1).write.mode("append").parquet(source)
     jobs.stream_ingest(spark, source, root, checkpoint).awaitTermination()
     expected = ingest.accepted_readings(decode.decode_payloads(landed)).count()
-    assert stored_current(spark, root).count() == expected
+    assert ingest_plan.stored_current(spark, root).count() == expected
 
 
 @pytest.mark.parametrize("start, name", [
