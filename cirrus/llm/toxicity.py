@@ -40,6 +40,7 @@ MAX_LABELLED = 1_000_000
 PLACES = 1 << 20
 # Raw scores are compared in steps of this size when the threshold is set.
 STEP = 1 / 10000
+HELD_RUNS = 1_000_000
 LOWEST = -20.0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -56,15 +57,33 @@ def byte_runs(data: np.ndarray, limits: np.ndarray) -> np.ndarray:
 
 
 def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the runs in a task's ``text``, apart for toxic and other texts."""
+    """Counts of the runs in a task's ``text``, apart for toxic and other texts.
+
+    Counts are added up until there are ``HELD_RUNS`` different runs.
+    """
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def counted() -> pa.RecordBatch:
+        toxic = keys & 1 == 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys >> 1), pa.array(np.where(toxic, counts, 0)), pa.array(np.where(toxic, 0, counts))],
+            names=["run", "toxic", "other"])
+
     for batch in batches:
         toxic = np.asarray(batch.column(1)).astype(np.int64)
-        for row, data, limits in text_slices(batch.column(0), 4_000_000):
-            of_class = np.repeat(toxic[row:row + len(limits) - 1], np.diff(limits))
-            runs, counts = np.unique(byte_runs(data, limits) << 1 | of_class, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs >> 1), pa.array(np.where(runs & 1, counts, 0)),
-                 pa.array(np.where(runs & 1, 0, counts))], names=["run", "toxic", "other"])
+        for row, data, limits in text_slices(batch.column(0), 1_000_000):
+            runs = byte_runs(data, limits) << 1 | np.repeat(toxic[row:row + len(limits) - 1], np.diff(limits))
+            new, times = np.unique(runs, return_counts=True)
+            keys, counts = np.append(keys, new), np.append(counts, times)
+            order = np.argsort(keys, kind="stable")
+            keys, counts = keys[order], counts[order]
+            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            if len(heads):
+                keys, counts = keys[heads], np.add.reduceat(counts, heads)
+            if len(keys) >= HELD_RUNS:
+                yield counted()
+                keys, counts = keys[:0], counts[:0]
+    yield counted()
 
 
 def _run_values(runs: DataFrame) -> DataFrame:
