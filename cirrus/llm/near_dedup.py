@@ -12,7 +12,7 @@ nearly independent of its length.
 Documents that agree in a band of coordinates become candidates. In each
 such bucket the member that agrees with most others acts as the centre, and
 every other member is compared with it exactly. Members that are not similar
-to the centre are split up by two more coordinates of their signatures and
+to the centre are split up by further coordinates of their signatures and
 handled in the same way, until no bucket holds more than one. So the work on
 a bucket grows with its size and not with its pairs. Classes are the
 connected components of the links.
@@ -37,6 +37,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+# Coordinates by which the members that are left in a bucket are split up.
+SPLIT = 3
 # Elements are told apart by this many bits within a batch; the rest holds the document's number.
 _ELEMENT_BITS = 44
 # Chances that a cell of area 1 holds at most 0, 1, 2, ... darts.
@@ -179,10 +181,13 @@ def _links(signed: DataFrame, similarity: float) -> DataFrame:
         tested = persisted(_similar(spokes.select(*ends).distinct(), sets, similarity))
         links.append(tested.where("linked").select("a", "b"))
         apart = spokes.select("*", *ends).join(tested.where("not linked"), ["a", "b"], "left_semi")
-        # The next two coordinates after those that the bucket's members share already.
-        following = F.pmod(F.col("band") * ROWS + ROWS + 2 * len(links) - 2, F.lit(BANDS * ROWS)) + 1
-        members = apart.select("band", F.xxhash64("value", F.substring("marks", following, F.lit(2)))
-                               .alias("value"), "node", "marks", "reach")
+        # The next coordinates after those that the bucket's members share already.
+        following = [F.pmod(F.col("band") * ROWS + ROWS + SPLIT * len(links) - step, F.lit(BANDS * ROWS)) + 1
+                     for step in range(1, SPLIT + 1)]
+        members = persisted(apart.select(
+            "band", F.xxhash64("value", *[F.substring("marks", at, F.lit(1)) for at in following]).alias("value"),
+            "node", "marks", "reach"))
+        sets = persisted(sets.join(members.select("node").distinct(), "node", "left_semi"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
