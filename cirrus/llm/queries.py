@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, neighbours, repeated_passages, secrets, token_files, toxicity
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, neighbours, repeated_bytes, repeated_passages, secrets, token_files, toxicity
 from cirrus.llm.common import shared_folder
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
@@ -92,3 +92,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier ones hold."""
+    return repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents")).drop("kept")

@@ -23,11 +23,10 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cirrus.llm.slices import (
-    NULL_ID, SLICE_BYTES, Slice, answered, bucket_count, bucketed, by_bucket, contains, each_slice, in_several_slices, packed,
-    shared_keys, slice_documents, unpacked)
+    NULL_ID, SLICE_BYTES, Slice, answered, bucket_count, bucketed, by_bucket, contains, each_slice, earliest,
+    in_several_slices, packed, shared_keys, slice_documents, unpacked)
 from cirrus.llm.words import mix, running_hashes, word_hashes, word_spans
 
 WINDOW = 13
@@ -80,19 +79,11 @@ class Windows:
         return bucketed(smallest, buckets)
 
 
-def _earliest(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sorted ``keys`` and the smallest of the ``doc_ids`` of each."""
-    order = np.lexsort((doc_ids, keys))
-    keys, doc_ids = keys[order], doc_ids[order]
-    head = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    return keys[head], doc_ids[head]
-
-
 def _first_holders(table: pa.Table) -> list:
     """For each slice, the keys that another slice has in a smaller document, and that document."""
     keys = [unpacked(k.as_py(), np.uint64) for k in table["keys"]]
     own = [unpacked(d.as_py(), np.int64) for d in table["holders"]]
-    known, holder = _earliest(np.concatenate(keys), np.concatenate(own))
+    known, holder = earliest(np.concatenate(keys), np.concatenate(own))
     out = []
     for key, doc_id in zip(keys, own):
         first = holder[np.searchsorted(known, key)]
@@ -121,7 +112,7 @@ def remove_repeated_passages(docs: DataFrame, slice_bytes: int = SLICE_BYTES) ->
         windows = Windows(one)
         symbol = windows.symbols(buckets)
         shared = contains(shared_keys(one, symbol, windows.owner), symbol)
-        keys, holders = _earliest(windows.print[shared], windows.doc_id[shared])
+        keys, holders = earliest(windows.print[shared], windows.doc_id[shared])
         bucket = keys % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         return by_bucket(one.number, bucket[order], keys[order], holders[order])
@@ -130,7 +121,7 @@ def remove_repeated_passages(docs: DataFrame, slice_bytes: int = SLICE_BYTES) ->
         windows = Windows(one)
         found = [unpacked(a, np.int64).reshape(2, -1) for a in one.answers]
         keys = np.concatenate([windows.print, *[f[0].view(np.uint64) for f in found]])
-        known, holder = _earliest(keys, np.concatenate([windows.doc_id, *[f[1] for f in found]]))
+        known, holder = earliest(keys, np.concatenate([windows.doc_id, *[f[1] for f in found]]))
         repeated = windows.start[holder[np.searchsorted(known, windows.print)] < windows.doc_id]
         change = np.zeros(windows.size + WINDOW + 1, np.int64)
         np.add.at(change, repeated, 1)

@@ -156,3 +156,11 @@ def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def earliest(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sorted ``keys`` and the smallest of the ``doc_ids`` of each."""
+    order = np.lexsort((doc_ids, keys))
+    keys, doc_ids = keys[order], doc_ids[order]
+    head = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    return keys[head], doc_ids[head]
