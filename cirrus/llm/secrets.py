@@ -71,7 +71,7 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
 
 def _numbers(token: Column) -> Column:
     """``(size, values)``: alphabet size and the characters as numbers in it."""
-    characters = F.split(token, "")
+    characters = F.filter(F.split(token, ""), lambda c: c != "")
 
     def numbers(name: str) -> Column:
         letters = ALPHABETS[name]
@@ -97,8 +97,12 @@ def _tested(tokens: DataFrame) -> DataFrame:
 
     size, values = F.col("coded.size"), F.col("coded.values")
     middle, spread = (size - 1) / 2, (size * size - 1) / 12
-    quarter = [F.size(F.filter(values, lambda v, q=q: F.floor(v * 4 / size) == q)) for q in range(4)]
-    even = sum((q - F.col("n") / 4) * (q - F.col("n") / 4) for q in quarter) / (F.col("n") / 4)
+
+    def off(quarter: int) -> Column:  # squared difference from an even share of the characters
+        inside = F.size(F.filter(values, lambda v: F.floor(v * 4 / size) == quarter)) - F.col("n") / 4
+        return inside * inside
+
+    even = sum(map(off, range(4)), F.lit(0.0)) / (F.col("n") / 4)
     products = F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1),
                           lambda a, b: (a - middle) * (b - middle))
     serial = F.abs(F.aggregate(products, F.lit(0.0), lambda s, p: s + p)) / (spread * F.sqrt(F.col("n") - 1))
