@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cirrus.llm.slices import (
-    NULL_ID, SLICE_BYTES, Slice, answered, bucket_count, bucketed, contains, each_slice, earliest, in_several_slices,
+    NULL_ID, Slice, answered, bucket_count, bucketed, contains, each_slice, earliest, in_several_slices,
     packed, shared_keys, slice_documents, unpacked)
 from cirrus.llm.words import BYTE_CODES, running_hashes
 
 LENGTH = 50
 SEED = 16
 _CHOICES = LENGTH - SEED + 1
+# Every byte of a slice takes part in several arrays of 8-byte numbers.
+SLICE_BYTES = 1_000_000
 
 
 def _ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
