@@ -26,7 +26,7 @@ from cirrus.llm.common import persisted
 
 LIST = 40
 TURNS = 5
-BEAM = 80
+BEAM = 160
 # Vectors in a starting cell, and how many times cells are drawn.
 CELL = 512
 DRAWS = 3
