@@ -61,9 +61,12 @@ def _repeated(table: pa.Table) -> list:
     first, counts, doc_ids, texts = (
         [unpacked(x.as_py(), kind) for x in table[name]] for name, kind in
         (("first", np.int64), ("counts", np.uint8), ("doc_ids", np.int64), ("texts", np.uint8)))
-    count = np.concatenate(counts).astype(np.int64)
-    size = count + LENGTH - 1
-    prints = running_hashes(BYTE_CODES[np.concatenate(texts)], _ragged(np.cumsum(size) - size, count), LENGTH)
+    counts = [c.astype(np.int64) for c in counts]
+    # Texts hold several times as many bytes as there are strings to index, so one slice's at a time.
+    prints = np.concatenate([
+        running_hashes(BYTE_CODES[text], _ragged(np.cumsum(c + LENGTH - 1) - (c + LENGTH - 1), c), LENGTH)
+        for c, text in zip(counts, texts)])
+    count = np.concatenate(counts)
     doc_id = np.repeat(np.concatenate(doc_ids), count)
     known, holder = earliest(prints, doc_id)
     taken = holder[np.searchsorted(known, prints)] < doc_id
