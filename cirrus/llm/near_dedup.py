@@ -13,9 +13,13 @@ Documents that agree in a band of coordinates become candidates. In each
 such bucket the member that agrees with most others acts as the centre, and
 every other member is compared with it exactly. Members that are not similar
 to the centre are split up by further coordinates of their signatures and
-handled in the same way, until no bucket holds more than one. So the work on
-a bucket grows with its size and not with its pairs. Classes are the
-connected components of the links.
+handled in the same way, until no bucket holds more than one. The connected
+components of these links are nearly the classes. What a bucket may still
+hide are links between members of different components. All such pairs are
+compared by short sketches, which can rule out a link but never miss one, and
+what passes is compared exactly. So every pair of candidates that is similar
+ends in one class, while the members that are already connected, nearly all
+of a large bucket, are not compared with each other.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.llm.common import persisted
@@ -39,6 +43,10 @@ BANDS = 20
 ROWS = 4
 # Coordinates by which the members that are left in a bucket are split up.
 SPLIT = 3
+# 64-bit words in a sketch.
+SKETCH = 16
+# Members of a bucket that one task compares with the bucket's smaller components.
+BLOCK = 2000
 # Elements are told apart by this many bits within a batch; the rest holds the document's number.
 _ELEMENT_BITS = 44
 # Chances that a cell of area 1 holds at most 0, 1, 2, ... darts.
@@ -122,8 +130,20 @@ def shingle_sets(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.n
     return keyed & np.uint64((1 << _ELEMENT_BITS) - 1), np.searchsorted(keyed, bounds)
 
 
+def sketches(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, the parities of how many elements fall on each of ``64 * SKETCH`` bits.
+
+    An element that only one of two sets holds changes one bit, so sketches
+    differ in no more bits than there are such elements.
+    """
+    bits = 64 * SKETCH
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    times = np.bincount(owner * bits + (elements % np.uint64(bits)).astype(np.int64), minlength=(len(first) - 1) * bits)
+    return np.packbits((times & 1).astype(np.uint8)).view(np.int64).reshape(-1, SKETCH)
+
+
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: digest of its set, band values, one byte of each coordinate and the set itself."""
+    """Per document: digest of its set, band values, one byte of each coordinate, sketch and the set itself."""
     for batch in batches:
         for row, data, limits in text_slices(batch.column(1)):
             elements, first = shingle_sets(data, limits)
@@ -139,8 +159,10 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()),
                                          pa.array(bands.ravel().view(np.int64))),
                 pa.array([mark.tobytes() for mark in signature.astype(np.uint8)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * SKETCH, pa.int32()),
+                                         pa.array(sketches(elements, first).ravel())),
                 pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(short)),
-            ], names=["doc_id", "node", "bands", "marks", "elements"])
+            ], names=["doc_id", "node", "bands", "marks", "sketch", "elements"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -155,9 +177,78 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                     .alias("linked")))
 
 
-def _links(signed: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between the similar distinct sets of ``signed``."""
+def _hidden_pairs(members: DataFrame, component: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different components ``(c, d)`` that share a bucket and may be similar.
+
+    ``members`` has the buckets ``band, value`` of each ``node``; ``apart`` is
+    the number of bits in which the sketches of a pair differ.
+    """
+    bucket = ["band", "value"]
+    members = members.select(*bucket, "node").join(component, "node", "left").select(
+        *bucket, "node", F.coalesce("component", "node").alias("component"))
+    kinds = members.groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (kinds.groupBy(*bucket).agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"),
+                                        F.count(F.lit(1)).alias("kinds"))
+             .where("kinds > 1").select(*bucket, F.col("top.component").alias("main"),
+                                        F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    mixed_members = members.join(mixed, bucket)
+    short = nodes.select("node", F.size("elements").alias("size"), "sketch").join(
+        mixed_members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    mixed_members = persisted(mixed_members.join(short, "node"))
+    # Each member is in one block of its bucket; those outside the main component meet all blocks.
+    every = mixed_members.select(*bucket, F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), F.struct(
+        "node", "component", "size", "sketch").alias("y"))
+    others = mixed_members.where("component != main").select(
+        *bucket, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
+        F.struct("node", "component", "size", "sketch").alias("x"))
+    apart = reduce(Column.__add__, [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]))
+                                    for i in range(SKETCH)])
+    # Sets of this similarity differ in at most this share of their elements.
+    most = (1 - similarity) / (1 + similarity) * (F.col("x.size") + F.col("y.size")) + 1e-6
+    low, high = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+    met = others.join(every, (others["band"] == every["band"]) & (others["value"] == every["value"])
+                      & (others["block"] == every["block"]) & (F.col("x.component") != F.col("y.component"))
+                      & (low + 1e-6 >= similarity * high) & (apart <= most))
+    turned = F.col("x.node") > F.col("y.node")
+    ends = [F.when(turned, F.col(f"{q}.{name}")).otherwise(F.col(f"{p}.{name}")).alias(alias)
+            for p, q, name, alias in (("x", "y", "node", "a"), ("y", "x", "node", "b"),
+                                      ("x", "y", "component", "c"), ("y", "x", "component", "d"))]
+    return met.select(*ends, apart.alias("apart")).distinct()
+
+
+def _components(signed: DataFrame, similarity: float) -> DataFrame:
+    """``node, component`` for all sets of ``signed`` that are similar to another candidate."""
     nodes = signed.where(F.size("elements") > 0)
+    links, members = _links(nodes, similarity)
+    component = persisted(connected_components(links))
+    pairs = persisted(_hidden_pairs(members, component, nodes, similarity))
+    if pairs.isEmpty():
+        return component
+    found = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    # One link is enough to connect two components, so the most promising pair goes first.
+    first = pairs.groupBy("c", "d").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair"))
+    tested = persisted(_similar(first.select("pair.*"), _sets_of(first.select("pair.*"), nodes), similarity))
+    found = persisted(found.unionByName(tested.where("linked").select("a", "b")))
+    component = persisted(connected_components(found))
+    names = [component.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab"]
+    rest = persisted(pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
+                     .join(names[0], "a", "left").join(names[1], "b", "left")
+                     .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    linked = persisted(_similar(rest, _sets_of(rest, nodes), similarity).where("linked").select("a", "b"))
+    return component if linked.isEmpty() else connected_components(found.unionByName(linked))
+
+
+def _sets_of(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, elements`` of the ends of ``pairs``."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.select("node", "elements").join(ends, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _links(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)`` between similar distinct sets, and the buckets' members that may have more.
+
+    Left out of the members are the centres, which have met their whole bucket.
+    """
     buckets = nodes.select("node", "bands").dropDuplicates(["node"]).select(
         "node", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -168,15 +259,16 @@ def _links(signed: DataFrame, similarity: float) -> DataFrame:
     members = persisted(members.drop("n").join(marks, "node"))
     sets = persisted(nodes.select("node", "elements").join(reach, "node", "left_semi")
                      .dropDuplicates(["node"]))
-    links = []
+    links, first = [], None
     while True:
         centres = (members.groupBy("band", "value")
                    .agg(F.max(F.struct("reach", "node")).alias("top"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").select("band", "value", F.col("top.node").alias("centre")))
         spokes = persisted(members.join(centres, ["band", "value"]).where("node != centre"))
+        first = spokes if first is None else first
         if spokes.isEmpty():
             return reduce(DataFrame.unionByName, links, spokes.select(
-                F.col("node").alias("a"), F.col("centre").alias("b")))
+                F.col("node").alias("a"), F.col("centre").alias("b"))), first
         ends = [F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")]
         tested = persisted(_similar(spokes.select(*ends).distinct(), sets, similarity))
         links.append(tested.where("linked").select("a", "b"))
@@ -202,8 +294,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = persisted(docs.select("doc_id", "text").mapInArrow(
-        _signed, f"doc_id {kind}, node binary, bands array<bigint>, marks binary, elements array<int>"))
-    component = connected_components(_links(signed, similarity))
+        _signed, f"doc_id {kind}, node binary, bands array<bigint>, marks binary, sketch array<bigint>, elements array<int>"))
+    component = _components(signed, similarity)
     labelled = persisted(signed.select("doc_id", "node").join(component, "node", "left")
                          .select("doc_id", F.coalesce("component", "node").alias("component")))
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(32)).alias("spread")

@@ -62,6 +62,36 @@ def test_near_duplicates_link_at_the_similarity(docs):
     assert sorted(r.doc_id for r in left.collect()) == [10, 12, 14, 16, 16]
 
 
+def test_near_duplicates_find_links_beside_the_centre_of_a_bucket(docs):
+    """B is like M, which has many near copies, and C is like B, but not like M."""
+    rng = random.Random(3)
+
+    def changed(text, places):
+        return [f"n{rng.randrange(10**9)}" if i in places else w for i, w in enumerate(text)]
+
+    texts, expected = [], {}
+    for group in range(30):
+        m = [f"g{group}w{i}" for i in range(400)]
+        b = changed(m, [300])
+        c = changed(b, range(36, 74))
+        near = [changed(m, [rng.randrange(100, 290)]) for _ in range(17)]
+        for text in (b, c, m, *near):
+            expected[len(texts)] = group * 20
+            texts.append((len(texts), " ".join(text)))
+    b, c, m = ({tuple(text.split()[i:i + 5]) for i in range(396)} for _, text in texts[:3])
+    assert len(b & c) / len(b | c) > 0.8 > len(c & m) / len(c | m)
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs(*texts)).collect()}
+    assert got == expected
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_elements():
+    rng = np.random.default_rng(2)
+    for size in (3, 200, 5000):
+        one, two = (np.unique(rng.integers(0, 2 * size, size)).astype(np.uint64) for _ in range(2))
+        a, b = near_dedup.sketches(np.append(one, two), np.array([0, len(one), len(one) + len(two)]))
+        assert 0 < np.bitwise_count((a ^ b).view(np.uint64)).sum() <= len(np.setxor1d(one, two))
+
+
 def test_dart_signatures_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(1)
     elements = rng.integers(0, 1 << 44, 50).astype(np.uint64)
