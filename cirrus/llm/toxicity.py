@@ -14,7 +14,8 @@ mixture less that of the ordinary model, divided by the text's length. Runs
 that the toxic texts never showed count as ordinary.
 
 Counting and smoothing are Spark aggregates over all labelled texts that take
-part. A finished model is a table of fixed size that every worker can hold.
+part. A finished model is a table of all runs of the toxic texts, about 20
+bytes for each, that every worker holds.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ DISCOUNT = 0.75
 TOXIC_SHARE = 0.01
 # Labelled rows that a model is fitted on at most, an even sample where there are more.
 MAX_LABELLED = 1_000_000
-# Places in a model's table; of runs that share a place the most frequent stays.
-PLACES = 1 << 20
+# Places in a model's table for each run; free places end a search early.
+ROOM = 5 / 3
 # Raw scores are compared in steps of this size when the threshold is set.
 STEP = 1 / 10000
 HELD_RUNS = 1_000_000
@@ -87,7 +88,7 @@ def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _run_values(runs: DataFrame) -> DataFrame:
-    """``run, value, weight``: what each run of the toxic texts adds to a text's score.
+    """``run, value``: what each run of the toxic texts adds to a text's score.
 
     ``runs`` has the counts ``toxic`` and ``other`` of every run.
     """
@@ -104,42 +105,49 @@ def _run_values(runs: DataFrame) -> DataFrame:
     return (runs.where("toxic > 0").withColumn("end", end).join(ends, "end")
             .crossJoin(F.broadcast(totals.crossJoin(backoff)))  # a single row
             .select("run", F.log(1 - TOXIC_SHARE + TOXIC_SHARE * chance("toxic") / chance("other"))
-                    .alias("value"), F.col("toxic").alias("weight")))
-
-
-def _placed(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """``(run, value, weight)`` rows as a table with one run for each place."""
-    place = F.xxhash64("run").bitwiseAND(F.lit(PLACES - 1))
-    best = (values.groupBy(place.alias("place"))
-            .agg(F.max(F.struct("weight", "run", "value")).alias("top")).select("top.run", "top.value"))
-    rows = best.toArrow()
-    runs, value = np.asarray(rows["run"]), np.asarray(rows["value"]).astype(np.float32)
-    order = np.argsort(runs)
-    return runs[order], value[order]
+                    .cast("float").alias("value")))
 
 
 @dataclass(frozen=True)
 class Table:
-    """Values by run, found through a hashed index."""
+    """Values by run. A run is at its hashed place or, where others were first, at the next free one."""
 
     keys: np.ndarray
     values: np.ndarray
 
     @classmethod
     def of(cls, runs: np.ndarray, values: np.ndarray) -> Table:
-        keys, table = np.full(2 * PLACES, -1, np.int64), np.zeros(2 * PLACES, np.float32)
-        place = cls._place(runs)
-        keys[place], table[place] = runs, values
+        """A table of different ``runs``."""
+        size = int(ROOM * len(runs)) + 1
+        keys, table = np.full(size, -1, np.int64), np.zeros(size, np.float32)
+        place = cls._place(runs, size)
+        while len(runs):
+            free = keys[place] == -1
+            keys[place[free]] = runs[free]
+            settled = keys[place] == runs
+            table[place[settled]] = values[settled]
+            runs, values, place = runs[~settled], values[~settled], (place[~settled] + 1) % size
         return cls(keys, table)
 
     @staticmethod
-    def _place(runs: np.ndarray) -> np.ndarray:
-        return (mix(runs.view(np.uint64)) >> np.uint64(43)).astype(np.int64)
+    def _place(runs: np.ndarray, size: int) -> np.ndarray:
+        return ((mix(runs.view(np.uint64)) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
     def find(self, runs: np.ndarray) -> np.ndarray:
         """The values of ``runs``, 0 for unknown ones."""
-        place = self._place(runs)
-        return np.where(self.keys[place] == runs, self.values[place], 0)
+        place = self._place(runs, len(self.keys))
+        key = self.keys[place]
+        out = np.where(key == runs, self.values[place], np.float32(0))
+        unsure = np.flatnonzero((key != runs) & (key != -1))
+        place = place[unsure]
+        while len(unsure):
+            place = (place + 1) % len(self.keys)
+            key, wanted = self.keys[place], runs[unsure]
+            hit = key == wanted
+            out[unsure[hit]] = self.values[place[hit]]
+            further = ~hit & (key != -1)
+            unsure, place = unsure[further], place[further]
+        return out
 
 
 @dataclass(frozen=True)
@@ -165,7 +173,8 @@ def _fit_values(labelled: DataFrame) -> ToxicityModel:
     counted = (labelled.select("text", F.col("toxic").cast("int")).coalesce(tasks)
                .mapInArrow(_count_runs, "run bigint, toxic bigint, other bigint"))
     runs = persisted(counted.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    return ToxicityModel(Table.of(*_placed(_run_values(runs))))
+    known = _run_values(runs).toArrow()
+    return ToxicityModel(Table.of(np.asarray(known["run"]), np.asarray(known["value"])))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
