@@ -92,7 +92,7 @@ def drop_exact_duplicates(docs: DataFrame, filter_cells: int = FILTER_CELLS) ->
     """``docs`` with one row of each group of equal texts, all columns unchanged.
 
     If several rows share the surviving ``doc_id``, one of them stays, the
-    smallest in the order of its text.
+    smallest in the order of its text, null as an empty one.
     """
     rows = persisted(_digests(docs, filter_cells))
     repeated = persisted(repeated_cells(rows))
@@ -105,5 +105,5 @@ def drop_exact_duplicates(docs: DataFrame, filter_cells: int = FILTER_CELLS) ->
     copies = flagged.where("maybe").alias("c").join(
         winners.alias("w"), (F.col("c.digest") == F.col("w.digest"))
         & F.col("c.row.doc_id").eqNullSafe(F.col("w.keep_id")))
-    one = copies.groupBy("w.digest").agg(F.min_by("c.row", "c.row.text").alias("row"))
+    one = copies.groupBy("w.digest").agg(F.min_by("c.row", F.coalesce("c.row.text", F.lit(""))).alias("row"))
     return flagged.where(~F.col("maybe")).select("row.*").unionByName(one.select("row.*"))

@@ -41,6 +41,11 @@ def test_exact_duplicates_whatever_the_filter(docs, cells):
     assert sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 6, 7]
 
 
+def test_exact_duplicates_keep_the_row_of_a_null_text(docs):
+    left = exact_dedup.drop_exact_duplicates(docs((1, ""), (2, ""), (9, None)))
+    assert [tuple(r) for r in left.collect()] == [(9, None, "en", "s", "extra")]
+
+
 def test_operators_take_an_empty_table(docs):
     nothing = docs((1, "x")).where("false")
     assert exact_dedup.exact_duplicates(nothing).count() == 0
