@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, neighbours, repeated_bytes, repeated_passages, secrets, token_files, toxicity
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, neighbours, repeated_bytes, repeated_passages, secrets, token_counts, token_files, toxicity
 from cirrus.llm.common import shared_folder
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
@@ -26,6 +26,12 @@ def byte_vocabulary(folder: str | None = None) -> dict[bytes, int]:
     return byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The piece model's file; ``folder`` defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the weighted mix takes each document, and the words it takes."""
     plan = mixing.mixing_plan(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEAT)
@@ -97,3 +103,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 50 bytes that earlier ones hold."""
     return repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size in bytes and tokens of every document, and whether it is over the usual window."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), piece_model(), limit=4096)
