@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, neighbours, repeated_bytes, repeated_passages, secrets, token_counts, token_files, toxicity
+from cirrus.llm import byte_bpe, exact_dedup, mixing, near_dedup, neighbours, repeated_bytes, repeated_passages, secrets, token_alignment, token_counts, token_files, toxicity
 from cirrus.llm.common import shared_folder
 
 # Sources in order of name take these weights in turn; the mix holds this share of all words.
@@ -108,3 +108,12 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size in bytes and tokens of every document, and whether it is over the usual window."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), piece_model(), limit=4096)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        both = file.read(), piece_model()
+    aligned = token_alignment.align_documents(_table(spark, data_dir, "documents"), *both)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"), *both)
