@@ -15,6 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cirrus.llm.common import shared_folder
-from cirrus.llm.remembered import Remembered
 
 # Texts are aligned in portions of about this many characters, which bounds a worker's memory.
-PORTION = 1_000_000
-# No match of the first tokenizer's pattern reaches over a space before a letter or digit.
-_SPACED = re.compile(r" (?=\w)").split
+PORTION = 400_000
+# Stretches that a worker remembers. Longer ones are aligned anew each time.
+MEMORY = 150_000
+LONGEST_REMEMBERED = 64
+# No token of the first tokenizer reaches over the start of a word behind a single space.
+_SPACED = re.compile(r"(?<=[^\s▁])(?= \w)").split
 
 
 def byte_letters() -> dict[str, int]:
@@ -70,60 +73,85 @@ class Aligner:
         # How a token is written: a whole group, or with the sign that follows it inside one.
         self._written = [f"{i}|{s};" for i, s in enumerate(self.same)]
         self._written += [i + "," for i in a] + [i + "|" for i in a] + [i + "," for i in b] + [i + ";" for i in b]
-        self._known = Remembered(self._encode_chunk)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return np.array(self._first.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both sides; none if either side's bytes aren't those of the text behind a space."""
-        none = np.zeros(0, np.int64)
-        if not text:
-            return none, none
-        start, *rest = _SPACED(" " + text)
-        ids = b"".join([self._known[chunk] for chunk in [start] * bool(start) + [" " + chunk for chunk in rest]])
-        first = np.frombuffer(ids, np.uint32).astype(np.int64)
-        second = self._second.encode(text, num_threads=1)
-        whole = b" " + text.encode()
-        if b"".join(map(self._first_bytes.__getitem__, first.tolist())) != whole or \
-                b"".join(map(self._second_bytes.__getitem__, second)) != whole:
-            return none, none
-        return first, np.array(second, np.int64)
-
-    def align(self, texts: list[str | None]) -> list[pa.Array]:
-        """Columns of :data:`ALIGNED` for ``texts``, all worked on at once."""
-        encoded = [self._encode(text) for text in texts]
-        a, b = (np.concatenate([pair[side] for pair in encoded]) for side in (0, 1))
-        n_a, n_b = (np.array([len(pair[side]) for pair in encoded]) for side in (0, 1))
+        # Unless pieces reach over the start of a word, both sides cut there and each stretch is aligned once.
+        reaching = any(re.search("[^▁]▁", piece) for piece in pieces if len(piece) > 1)
+        self._stretches = (lambda text: [text]) if reaching else _SPACED
+        self._known: dict[str, tuple[int, int, int, str, bytes, bytes] | None] = {}
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Align new stretches, all at once; one that either side doesn't give back byte for byte is None."""
+        encoded = []
+        firsts = self._first.encode_batch_fast(stretches, add_special_tokens=False)
+        seconds = self._second.encode([stretch[1:] for stretch in stretches], num_threads=1)
+        first_bytes, second_bytes = self._first_bytes.__getitem__, self._second_bytes.__getitem__
+        for stretch, first, second in zip(stretches, firsts, seconds):
+            first, whole = first.ids, stretch.encode()
+            if b"".join(map(first_bytes, first)) == b"".join(map(second_bytes, second)) == whole:
+                encoded.append((stretch, first, second))
+            else:
+                self._known[stretch] = None
+        if not encoded:
+            return
+        n_a, n_b = (np.array([len(row[side]) for row in encoded]) for side in (1, 2))
+        a, b = (np.fromiter(chain.from_iterable([row[side] for row in encoded]), np.int64) for side in (1, 2))
         a_end, b_end = np.cumsum(self._first_size[a]), np.cumsum(self._second_size[b])
-        text_end = np.append(0, a_end)[np.cumsum(n_a)]
-        cut = np.intersect1d(a_end, b_end, assume_unique=True)  # every text ends at one
+        stretch_end = a_end[np.cumsum(n_a) - 1]
+        cut = np.intersect1d(a_end, b_end, assume_unique=True)  # every stretch ends at one
         # Between two neighbouring ends of any side lies exactly one link.
-        link_end = np.union1d(a_end, b_end)
+        link_end = np.sort(np.concatenate([a_end, b_end]))
+        link_end = link_end[np.append(np.diff(link_end) > 0, True)]
         a_group, b_group, link_group = (np.searchsorted(cut, ends) for ends in (a_end, b_end, link_end))
         a_count, b_count = (np.bincount(group, minlength=len(cut)) for group in (a_group, b_group))
         a_first, b_first = np.cumsum(a_count) - a_count, np.cumsum(b_count) - b_count
         plain = (a_count == 1) & (b_count == 1)
         plain[plain] = self.same[a[a_first[plain]]] == b[b_first[plain]]
-
-        def per_text(ends: np.ndarray) -> np.ndarray:
-            return np.diff(np.searchsorted(ends, text_end, "right"), prepend=0)
-
         odd = ~plain[link_group]
         pair = (a[np.searchsorted(a_end, link_end[odd])] << 32) | b[np.searchsorted(b_end, link_end[odd])]
-        pairs, number = np.unique(pair, return_inverse=True)
-        owner = np.searchsorted(text_end, link_end[odd])
-        keyed, times = np.unique(owner * max(len(pairs), 1) + number, return_counts=True)
-        owner, number = np.divmod(keyed, max(len(pairs), 1))
-        return [*map(pa.array, (n_a, n_b, per_text(cut), per_text(link_end))),
-                self._groups(a, b, plain, a_group, b_group, a_first, per_text(cut)),
-                _lists(a[a_first[plain]], per_text(cut[plain])),
-                _lists(pairs[number], np.bincount(owner, minlength=len(texts))),
-                _lists(times, np.bincount(owner, minlength=len(texts)))]
+        n_groups = np.diff(np.searchsorted(cut, stretch_end, "right"), prepend=0)
+        groups = self._groups(a, b, plain, a_group, b_group, a_first, n_groups)
+        same, pairs = (_parts(values, np.searchsorted(ends, stretch_end, "right")) for values, ends in (
+            (a[a_first[plain]], cut[plain]), (pair, link_end[odd])))
+        self._known.update(zip([row[0] for row in encoded],
+                               zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), groups, same, pairs)))
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """Columns of :data:`ALIGNED` for ``texts``."""
+        parts = [self._stretches(" " + text) if text else [] for text in texts]
+        distinct = set(chain.from_iterable(parts))
+        new = distinct.difference(self._known)
+        if len(self._known) + len(new) > MEMORY:
+            self._known.clear()
+            new = distinct
+        self._learn(list(new))
+        rows, same, pairs = [], [], []
+        for stretches in parts:
+            found = list(map(self._known.__getitem__, stretches))
+            if not found or None in found:
+                rows.append((0, 0, 0, ""))
+                same.append(b"")
+                pairs.append(b"")
+                continue
+            n_a, n_b, n_groups, groups, alike, others = zip(*found)
+            rows.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(groups)))
+            same.append(b"".join(alike))
+            pairs.append(b"".join(others))
+        for stretch in new:
+            if len(stretch) > LONGEST_REMEMBERED:
+                del self._known[stretch]
+        n_same, n_pairs = (np.array([len(data) // 8 for data in column]) for column in (same, pairs))
+        pair, number = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
+        owner = np.repeat(np.arange(len(texts)), n_pairs)
+        keyed, times = np.unique(owner * max(len(pair), 1) + number, return_counts=True)
+        owner, number = np.divmod(keyed, max(len(pair), 1))
+        sizes = np.bincount(owner, minlength=len(texts))
+        n_a, n_b, n_groups, groups = zip(*rows)
+        return [*map(pa.array, (n_a, n_b, n_groups, n_same + n_pairs)), pa.array(groups),
+                _lists(np.frombuffer(b"".join(same), np.int64), n_same),
+                _lists(pair[number], sizes), _lists(times, sizes)]
 
     def _groups(self, a: np.ndarray, b: np.ndarray, plain: np.ndarray, a_group: np.ndarray, b_group: np.ndarray,
-                a_first: np.ndarray, n_groups: np.ndarray) -> pa.Array:
-        """Each text's groups written as ``a1,a2|b1;a3|b2,b3``."""
+                a_first: np.ndarray, n_groups: np.ndarray) -> list[str]:
+        """Each stretch's groups written as ``a1,a2|b1;a3|b2,b3``."""
         size, more = len(self.same), len(self._second_bytes)
         a_odd, b_odd = ~plain[a_group], ~plain[b_group]
         a_last = np.append(a_group[1:] != a_group[:-1], True)[:len(a)]
@@ -134,7 +162,13 @@ class Aligner:
         order = np.argsort(place, kind="stable")
         signs, limits = sign[order].tolist(), np.searchsorted(place[order], 2 * np.cumsum(n_groups)).tolist()
         written = self._written.__getitem__
-        return pa.array(["".join(map(written, signs[start:end]))[:-1] for start, end in zip([0, *limits], limits)])
+        return ["".join(map(written, signs[start:end]))[:-1] for start, end in zip([0, *limits], limits)]
+
+
+def _parts(values: np.ndarray, limits: np.ndarray) -> list[bytes]:
+    """``values`` up to each limit from the one before, as bytes."""
+    data, ends = values.tobytes(), (8 * limits).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
