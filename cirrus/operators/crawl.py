@@ -189,3 +189,27 @@ def outage_streaks(runs: DataFrame, cities: DataFrame, responses: DataFrame, min
     return stretches.where(F.col("n_runs") >= min_runs).select(
         "city", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"),
         F.col("first.fetched_at").alias("start_at"), F.col("last.fetched_at").alias("end_at"), "n_runs")
+
+
+def sweep_latency(runs: DataFrame, responses: DataFrame, k: int = 3) -> DataFrame:
+    """Per sweep run: how far its responses' landing times spread, and the ``k`` cities that came last.
+
+    The median delay shows a host's pace without being moved by a straggler.
+    A run without responses has a row as well.
+    """
+    sweeps = runs.where(F.col("kind") == "sweep").select("run_id", "node", "fetched_at")
+    landed = (responses.select("payload_id", "run_id", "city", "landed_at").dropDuplicates(["payload_id"])
+              .join(sweeps.select("run_id", F.col("fetched_at").alias("started_at")), "run_id"))
+    delay = F.unix_micros("landed_at") - F.unix_micros("started_at")
+    times = landed.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_payloads"), F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"), (F.median(delay) / 1_000_000.0).alias("median_delay_s"))
+    last = landed.where(F.col("city").isNotNull()).groupBy("run_id", "city").agg(F.max("landed_at").alias("at"))
+    latest_first = Window.partitionBy("run_id").orderBy(F.desc("at"), "city")
+    slowest = (last.withColumn("place", F.row_number().over(latest_first)).where(F.col("place") <= k)
+               .groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("place", "city"))).alias("slowest")))
+    spread = (F.unix_micros("last_landed_at") - F.unix_micros("first_landed_at")) / 1_000_000.0
+    return (sweeps.join(times, "run_id", "left").join(slowest, "run_id", "left")
+            .select("run_id", "node", "fetched_at", F.coalesce("n_payloads", F.lit(0)).cast("bigint").alias("n_payloads"),
+                    "first_landed_at", "last_landed_at", spread.alias("spread_s"), "median_delay_s",
+                    F.coalesce(F.col("slowest.city"), F.array().cast("array<string>")).alias("slowest_cities")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.functions import clock_minutes
+from cirrus.functions import clock_minutes, utc_date
 from cirrus.operators.history import FORECAST_VALUE_COLUMNS
 from cirrus.operators.metrics import first_cities, top_hottest
 from cirrus.operators.ordering import desc_instant, first_per_key, position_within
@@ -107,6 +107,22 @@ def forecast_revisions(forecasts: DataFrame) -> DataFrame:
         (F.col("last.avg_temp_c") - F.col("first.avg_temp_c")).alias("revision_c"))
 
 
+def forecast_calendar(forecasts: DataFrame) -> DataFrame:
+    """Every vintage's mean temperature per city and target date, longest lead first.
+
+    Of rows that share a city, date and stamp, the one with the smallest id
+    counts. A vintage without a mean temperature keeps its place in the lists.
+    """
+    vintages = forecasts.groupBy("city", "forecast_date", "fetched_at").agg(
+        F.min_by(F.struct("avg_temp_c"), "id").alias("value"))
+    lists = vintages.groupBy("city", "forecast_date").agg(
+        F.array_sort(F.collect_list(F.struct("fetched_at", "value.avg_temp_c"))).alias("vintages"))
+    lead = F.transform("vintages", lambda v: F.datediff("forecast_date", utc_date(v["fetched_at"])))
+    return lists.select("city", "forecast_date", F.size("vintages").cast("bigint").alias("n_vintages"),
+                        F.col("vintages.fetched_at").alias("fetched_at"), lead.alias("lead_days"),
+                        F.col("vintages.avg_temp_c").alias("avg_temp_c"))
+
+
 def day_length(deduped: DataFrame) -> DataFrame:
     """Sunrise and sunset as minutes after midnight and the daylight between."""
     rise, fall = clock_minutes("sunrise"), clock_minutes("sunset")

@@ -62,8 +62,12 @@ def typed_forecasts(forecast_history: DataFrame) -> DataFrame:
 
 
 def forecasts_from_store(forecast: DataFrame) -> DataFrame:
-    """Stored forecast days in the typed-forecasts shape (``id`` = payload id)."""
-    return forecast.withColumnRenamed("payload_id", "id")
+    """Stored forecast days in the typed-forecasts shape.
+
+    A payload may list one date twice, so ``id`` holds its number and the
+    position of the day.
+    """
+    return forecast.withColumn("id", F.struct("payload_id", "day_pos")).drop("payload_id", "day_pos")
 
 
 def double_inserts(history: DataFrame, source: str) -> DataFrame:

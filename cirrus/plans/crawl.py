@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.operators import crawl, decode, ingest
+from cirrus.operators import payload_fields as fields
 from cirrus.sources import tables
 
 
@@ -51,6 +52,14 @@ def outage_streaks(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
                                 tables.responses(spark, data_dir), min_runs)
 
 
+def sweep_latency(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return crawl.sweep_latency(tables.crawl_runs(spark, data_dir), tables.responses(spark, data_dir), k)
+
+
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fields.payload_fields(tables.responses(spark, data_dir))
+
+
 # ---- decoded responses (no tables written) --------------------------------
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_payloads(tables.responses(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.operators import forecasts as fc
-from cirrus.operators import history, metrics, readings, snapshot
+from cirrus.operators import history, metrics, neighbours, readings, snapshot
 from cirrus.sources import tables
 
 
@@ -133,6 +133,10 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_revisions(typed_forecasts(spark, data_dir))
 
 
+def city_forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_calendar(typed_forecasts(spark, data_dir))
+
+
 def day_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.day_length(dedupe_forecast(spark, data_dir))
 
@@ -155,6 +159,18 @@ def temperature_anomalies(spark: SparkSession, data_dir: str, threshold: float =
     return readings.temperature_anomalies(typed_readings(spark, data_dir), threshold)
 
 
+def humidity_anomalies(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
+    return readings.humidity_anomalies(typed_readings(spark, data_dir), threshold)
+
+
+def monthly_climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.monthly_climate(tables.cities(spark, data_dir), daily_city_summary(spark, data_dir))
+
+
+def neighbour_check(spark: SparkSession, data_dir: str, max_km: float = 200.0) -> DataFrame:
+    return neighbours.neighbour_check(tables.cities(spark, data_dir), typed_readings(spark, data_dir), max_km)
+
+
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.wind_rose(typed_readings(spark, data_dir))
 

@@ -66,21 +66,27 @@ def unprocessed(wh: Warehouse, decoded: DataFrame) -> DataFrame:
 
 
 def write_decoded_batch(wh: Warehouse, decoded: DataFrame, batch_id: str) -> None:
-    """Append one batch of decoded payloads to all three tables and commit it."""
+    """Append one batch of decoded payloads to all three tables and commit it.
+
+    If stored days are replaced meanwhile, the batch is compared with the new
+    ones and written again.
+    """
     wh.create_all()
-    if wh.is_committed(batch_id):
-        return
-    wh.begin(batch_id)
-    # Persisted only to share one anti-join between the three writes; a lost
-    # block is recomputed from the checkpointed or persisted input.
-    fresh = unprocessed(wh, decoded).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.append(store.CURRENT, ingest.accepted_readings(fresh), batch_id)
-        wh.append(store.FORECAST, ingest.forecast_days(fresh), batch_id)
-        wh.append(store.QUARANTINE, ingest.quarantine_rows(fresh), batch_id)
-    finally:
-        fresh.unpersist()
-    wh.commit(batch_id, [s.name for s in store.STORED])
+    while not wh.is_committed(batch_id):
+        wh.begin(batch_id)
+        # Persisted only to share one anti-join between the three writes; a lost
+        # block is recomputed from the checkpointed or persisted input.
+        fresh = unprocessed(wh, decoded).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            wh.append(store.CURRENT, ingest.accepted_readings(fresh), batch_id)
+            wh.append(store.FORECAST, ingest.forecast_days(fresh), batch_id)
+            wh.append(store.QUARANTINE, ingest.quarantine_rows(fresh), batch_id)
+        finally:
+            fresh.unpersist()
+        try:
+            wh.commit(batch_id, [s.name for s in store.STORED])
+        except store.StoreChanged:
+            continue
 
 
 def ingest_responses(spark: SparkSession, responses: DataFrame, warehouse: str,

@@ -17,8 +17,11 @@ from cirrus.operators import metrics, snapshot as snap
 from cirrus.plans import history as hist
 from cirrus.session import checkpoint_dir, scratch_path
 from cirrus.sources.reports import read_output, write_output
+from cirrus.sources.store import Warehouse
 
 
+# Folder of the reports that are published together.
+PUBLISHED = "reports"
 # The outputs that make up the dashboard.
 DASHBOARD = ["kpis", "wind", "feels_like", "dashboard_forecast"]
 
@@ -67,6 +70,32 @@ def write_reports(spark: SparkSession, readings: DataFrame, forecasts: DataFrame
     return result
 
 
+def publish_reports(spark: SparkSession, readings: DataFrame, forecasts: DataFrame, out_dir: str,
+                    as_of=None) -> bool:
+    """Replace all ten reports of ``out_dir`` at one instant.
+
+    They are written as a new version, which readers see once it is complete.
+    Without any valid reading nothing is written and the result is False.
+    """
+    checkpoint_dir(spark)
+    snapshot = snap.latest_per_city(readings).checkpoint()
+    if snapshot.isEmpty():
+        return False
+
+    def write(folder: str) -> None:
+        for name, build in report_datasets(snapshot, forecasts, as_of).items():
+            write_output(build(), folder, name)
+
+    Warehouse(spark, out_dir).publish_version(PUBLISHED, write)
+    return True
+
+
+def published_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """The current version of a published report; None before the first one."""
+    version = Warehouse(spark, out_dir).latest_version(PUBLISHED)
+    return None if version is None else read_output(spark, f"{out_dir}/{PUBLISHED}/version={version}", name)
+
+
 def run_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 as_of=None) -> DataFrame:
     """Reports over the legacy history tables of ``data_dir``."""

@@ -1,4 +1,4 @@
-"""The whole job in order: tables, legacy migration, ingest, failed requests, reports.
+"""The whole job in order: tables, legacy migration, ingest, compaction, failed requests, reports.
 
 Stored readings are the migrated legacy readings plus the ingested ones;
 reports run over those stored tables with the arrival number (the legacy
@@ -16,6 +16,7 @@ from cirrus.operators import crawl, history
 from cirrus.plans import legacy
 from cirrus.plans.ingest import ingest_responses
 from cirrus.plans.reports import write_reports
+from cirrus.plans.upkeep import compact
 from cirrus.session import scratch_path
 from cirrus.sources import store, tables
 from cirrus.sources.reports import read_output, write_output
@@ -30,6 +31,7 @@ def run_everything(spark: SparkSession, data_dir: str, warehouse: str, out_dir:
     legacy.migrate_readings(spark, tables.reading_history(spark, data_dir), warehouse)
     legacy.migrate_forecasts(spark, tables.forecast_history(spark, data_dir), warehouse)
     ingest_responses(spark, tables.responses(spark, data_dir), warehouse)
+    compact(spark, warehouse)
 
     failed = crawl.failed_requests(tables.crawl_runs(spark, data_dir), tables.cities(spark, data_dir),
                                    tables.responses(spark, data_dir))

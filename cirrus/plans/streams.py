@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.plans.ingest import stored_current
+from cirrus.plans.reports import published_report
 from cirrus.session import scratch_path
 from cirrus.sources import schemas, tables
 from cirrus.streaming import jobs
@@ -58,3 +59,20 @@ def stream_run_completeness(spark: SparkSession, data_dir: str, warehouse: str |
                             checkpoint: str | None = None) -> DataFrame:
     wh = _drain(spark, jobs.stream_run_completeness, data_dir, warehouse, checkpoint)
     return jobs.read_state_table(spark, wh, jobs.RUN_COMPLETENESS, jobs.RUN_COMPLETENESS_SCHEMA)
+
+
+TREND_SCHEMA = "pos bigint, city string, forecast_date date, avg_temp_c double, min_temp_c double, max_temp_c double"
+
+
+def live_reports(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                 checkpoint: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The trend report after streaming every landed response with live reports."""
+    out_dir = out_dir or scratch_path(spark, "reports")
+    source, pattern = tables.stream_location(spark, data_dir, "responses")
+    query = jobs.live_reports(spark, source, warehouse or scratch_path(spark, "warehouse"), out_dir,
+                              checkpoint or scratch_path(spark, "stream-checkpoint"), pattern=pattern)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    report = published_report(spark, out_dir, "trend")
+    return spark.createDataFrame([], TREND_SCHEMA) if report is None else report

@@ -9,6 +9,8 @@ restarts through its checkpoint folder:
                              finished, a new checkpoint starts new batches, and
                              redelivered payloads are dropped against the
                              committed tables.
+``live_reports``             the same ingest, with all reports replaced after
+                             each micro-batch.
 ``stream_latest_per_city``   newest accepted reading per city; state is one
                              row per city and never expires.
 ``stream_forecast_latest``   newest forecast day per city and target date.
@@ -34,8 +36,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cirrus.operators import decode, ingest
 from cirrus.operators.merge import forecast_order, merge_first, reading_order, replace_keys
-from cirrus.plans.ingest import write_decoded_batch
-from cirrus.sources import schemas
+from cirrus.operators.history import forecasts_from_store, readings_from_store
+from cirrus.plans.ingest import CRAWL_BATCH_PREFIX, write_decoded_batch
+from cirrus.plans.reports import publish_reports
+from cirrus.sources import schemas, store
 from cirrus.sources.store import Warehouse
 
 LATEST_READINGS = "stream_latest_per_city"
@@ -90,6 +94,31 @@ def stream_ingest(spark: SparkSession, source_dir: str, warehouse: str, checkpoi
     return _start(stream, each, checkpoint, "append", available_now)
 
 
+def live_reports(spark: SparkSession, source_dir: str, warehouse: str, out_dir: str, checkpoint: str,
+                 pattern: str | None = None, max_files_per_trigger: int | None = None,
+                 available_now: bool = True) -> StreamingQuery:
+    """Store each micro-batch of landed responses, then replace all reports.
+
+    The reports of a batch are built from the same stored rows, those of the
+    crawl, and replaced together. They depend on these rows alone, so neither
+    the cut into batches nor a replayed or late payload changes them. Until
+    there is a valid reading, no report is written.
+    """
+    wh = Warehouse(spark, warehouse)
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        decoded = decode.decode_payloads(batch).persist()
+        try:
+            write_decoded_batch(wh, decoded, f"crawl-stream-{_query_id(spark, checkpoint)}-{epoch_id:012d}")
+        finally:
+            decoded.unpersist()
+        publish_reports(spark, readings_from_store(wh.read(store.CURRENT, CRAWL_BATCH_PREFIX)),
+                        forecasts_from_store(wh.read(store.FORECAST, CRAWL_BATCH_PREFIX)), out_dir)
+
+    stream = responses_stream(spark, source_dir, pattern, max_files_per_trigger)
+    return _start(stream, each, checkpoint, "append", available_now)
+
+
 # ---- keyed latest rows -----------------------------------------------------
 def _versioned_sink(wh: Warehouse, name: str, checkpoint: str, merge, of_query: bool = False):
     """foreachBatch sink folding a micro-batch of updated keys into a versioned table.

@@ -19,10 +19,12 @@ QUERIES = {
         "first_cities_forecast", "forecast_revisions", "day_length", "heatwave_streaks",
         "daily_city_summary", "rolling_temperature", "temperature_anomalies", "wind_rose",
         "weather_desc_frequency", "coordinate_mismatch", "forecast_accuracy", "city_temperature_trend",
-        "legacy_double_inserts"]},
+        "legacy_double_inserts", "humidity_anomalies", "monthly_climate_report", "neighbour_check",
+        "city_forecast_calendar"]},
     **{name: getattr(crawl, name) for name in [
         "request_manifest", "failed_requests", "resume_stopped_runs", "fetch_success_rate",
-        "retry_profile", "late_arrivals", "delivery_duplicates", "city_name_variants", "outage_streaks"]},
+        "retry_profile", "late_arrivals", "delivery_duplicates", "city_name_variants", "outage_streaks",
+        "sweep_latency"]},
     **{name: getattr(reports, name) for name in [
         "report_temperature", "report_trend", "report_heatmap", "report_bubble"]},
     # The reference stamps the cards with the newest stored reading.
