@@ -213,20 +213,23 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     Three quarters of the labelled rows are counted, the last quarter, unseen
     by the counts, sets the threshold. Rows without a label or ``doc_id`` are
     left out; a ``doc_id`` labelled twice counts as toxic if any label says
-    so. At most about ``max_labelled`` labels are used. Returns None unless
-    both classes occur.
+    so. At most about ``max_labelled`` labels are used. Where either part lacks
+    a class, all labelled rows serve both ends. Returns None unless both
+    classes occur among the labelled texts.
     """
     marks = persisted(labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
                       .groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = min(1.0, max_labelled / max(marks.count(), 1))
     marks = marks.where(draw < share)
-    if marks.select("toxic").distinct().count() < 2:
-        return None
     marks = marks.withColumn("unseen", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)
     labelled = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
-    model = _fit_values(labelled.where(~F.col("unseen")))
-    threshold, slope = _threshold(_scored(labelled.where("unseen"), model, ["toxic"]))
+    found = {tuple(row) for row in labelled.select("toxic", "unseen").distinct().collect()}
+    if len({toxic for toxic, _ in found}) < 2:
+        return None
+    split = len(found) == 4  # with a handful of labels, a class may be missing on one side
+    model = _fit_values(labelled.where(~F.col("unseen")) if split else labelled)
+    threshold, slope = _threshold(_scored(labelled.where("unseen") if split else labelled, model, ["toxic"]))
     return ToxicityModel(model.runs, threshold, slope)
 
 
