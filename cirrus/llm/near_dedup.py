@@ -177,11 +177,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                     .alias("linked")))
 
 
-def _hidden_pairs(members: DataFrame, component: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of different components ``(c, d)`` that share a bucket and may be similar.
+def _mixed_buckets(members: DataFrame, component: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of buckets whose members are in different components, with size and sketch.
 
-    ``members`` has the buckets ``band, value`` of each ``node``; ``apart`` is
-    the number of bits in which the sketches of a pair differ.
+    ``main`` is the component that most of the bucket belongs to.
     """
     bucket = ["band", "value"]
     members = members.select(*bucket, "node").join(component, "node", "left").select(
@@ -194,13 +193,21 @@ def _hidden_pairs(members: DataFrame, component: DataFrame, nodes: DataFrame, si
     mixed_members = members.join(mixed, bucket)
     short = nodes.select("node", F.size("elements").alias("size"), "sketch").join(
         mixed_members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    mixed_members = persisted(mixed_members.join(short, "node"))
+    return persisted(mixed_members.join(short, "node"))
+
+
+def _hidden_pairs(mixed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different components ``(c, d)`` that share a bucket and may be similar.
+
+    ``x`` and ``y`` are the two rows, ``slack`` tells by how many bits their
+    sketches differ less than they may. The result isn't stored as a whole.
+    """
+    bucket = ["band", "value"]
+    row = F.struct(*[name for name in mixed.columns if name not in (*bucket, "main", "blocks")])
     # Each member is in one block of its bucket; those outside the main component meet all blocks.
-    every = mixed_members.select(*bucket, F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), F.struct(
-        "node", "component", "size", "sketch").alias("y"))
-    others = mixed_members.where("component != main").select(
-        *bucket, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
-        F.struct("node", "component", "size", "sketch").alias("x"))
+    every = mixed.select(*bucket, F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), row.alias("y"))
+    others = mixed.where("component != main").select(
+        *bucket, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), row.alias("x"))
     apart = reduce(Column.__add__, [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]))
                                     for i in range(SKETCH)])
     # Sets of this similarity differ in at most this share of their elements.
@@ -209,11 +216,14 @@ def _hidden_pairs(members: DataFrame, component: DataFrame, nodes: DataFrame, si
     met = others.join(every, (others["band"] == every["band"]) & (others["value"] == every["value"])
                       & (others["block"] == every["block"]) & (F.col("x.component") != F.col("y.component"))
                       & (low + 1e-6 >= similarity * high) & (apart <= most))
-    turned = F.col("x.node") > F.col("y.node")
-    ends = [F.when(turned, F.col(f"{q}.{name}")).otherwise(F.col(f"{p}.{name}")).alias(alias)
-            for p, q, name, alias in (("x", "y", "node", "a"), ("y", "x", "node", "b"),
-                                      ("x", "y", "component", "c"), ("y", "x", "component", "d"))]
-    return met.select(*ends, apart.alias("apart")).distinct()
+    return met.select("x", "y", F.least("x.component", "y.component").alias("c"),
+                      F.greatest("x.component", "y.component").alias("d"), (most - apart).alias("slack"))
+
+
+def _one_pair(met: DataFrame) -> DataFrame:
+    """The most promising pair ``(a, b)`` of each two components."""
+    pair = F.struct(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    return met.groupBy("c", "d").agg(F.max_by(pair, F.struct("slack", pair)).alias("pair")).select("c", "d", "pair.*")
 
 
 def _components(signed: DataFrame, similarity: float) -> DataFrame:
@@ -221,20 +231,28 @@ def _components(signed: DataFrame, similarity: float) -> DataFrame:
     nodes = signed.where(F.size("elements") > 0)
     links, members = _links(nodes, similarity)
     component = persisted(connected_components(links))
-    pairs = persisted(_hidden_pairs(members, component, nodes, similarity))
-    if pairs.isEmpty():
-        return component
-    found = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    mixed = _mixed_buckets(members, component, nodes)
     # One link is enough to connect two components, so the most promising pair goes first.
-    first = pairs.groupBy("c", "d").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair"))
-    tested = persisted(_similar(first.select("pair.*"), _sets_of(first.select("pair.*"), nodes), similarity))
-    found = persisted(found.unionByName(tested.where("linked").select("a", "b")))
+    first = persisted(_one_pair(_hidden_pairs(mixed, similarity)))
+    if first.isEmpty():
+        return component
+    tested = _similar(first.select("a", "b").distinct(), _sets_of(first, nodes), similarity)
+    found = persisted(component.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                      .unionByName(tested.where("linked").select("a", "b")))
     component = persisted(connected_components(found))
-    names = [component.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab"]
-    rest = persisted(pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
-                     .join(names[0], "a", "left").join(names[1], "b", "left")
-                     .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
-    linked = persisted(_similar(rest, _sets_of(rest, nodes), similarity).where("linked").select("a", "b"))
+    names = [component.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "cd"]
+    apart = persisted(first.select("c", "d").join(names[0], "c", "left").join(names[1], "d", "left")
+                      .where(F.coalesce("of_c", "c") != F.coalesce("of_d", "d")).select("c", "d"))
+    if apart.isEmpty():
+        return component
+    # Components that are still apart meet once more, with every possible pair compared exactly.
+    open_ones = apart.select(F.explode(F.array("c", "d")).alias("component")).distinct()
+    mixed = mixed.join(open_ones, "component", "left_semi")
+    sets = nodes.select("node", "elements").dropDuplicates(["node"])
+    met = _hidden_pairs(mixed.join(sets, "node"), similarity).join(apart, ["c", "d"], "left_semi")
+    common = F.size(F.array_intersect("x.elements", "y.elements"))
+    similar = met.where(common >= similarity * (F.col("x.size") + F.col("y.size") - common))
+    linked = persisted(_one_pair(similar).select("a", "b"))
     return component if linked.isEmpty() else connected_components(found.unionByName(linked))
 
 

@@ -89,6 +89,26 @@ def test_near_duplicates_find_links_beside_the_centre_of_a_bucket(docs):
     assert got == expected
 
 
+def test_near_duplicate_classes_equal_all_pairs(docs):
+    """Many edited copies of few texts, so that about half of a bucket's pairs are just not similar."""
+    rng = random.Random(9)
+    texts = []
+    for group in range(4):
+        base = [f"g{group}w{i}" for i in range(300)]
+        texts += [" ".join("x%d" % rng.randrange(10**9) if rng.random() < share else w for w in base)
+                  for share in rng.choices([0.002, 0.01, 0.02, 0.03], k=60)]
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if expected[i] != expected[j] and len(one & sets[j]) >= 0.8 * len(one | sets[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if name == high else name for name in expected]
+    assert 8 < len(set(expected)) < 200
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs(*enumerate(texts))).collect()}
+    assert got == dict(enumerate(expected))
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_elements():
     rng = np.random.default_rng(2)
     for size in (3, 200, 5000):
