@@ -14,14 +14,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def persisted(df: DataFrame) -> DataFrame:
+# Rows that a task of a small intermediate table holds.
+ROWS_PER_TASK = 100_000
+
+
+def persisted(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder.
 
     Later reads, and tasks that are repeated after an executor is lost, see
-    the same rows. Spark removes the files once nothing refers to them.
+    the same rows. ``rows`` is about the number of rows, if known; a small
+    table is then kept in as few files as it needs. Spark removes the files
+    once nothing refers to them, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return (df if rows is None else df.coalesce(rows // ROWS_PER_TASK + 1)).checkpoint()
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.common import persisted
+from cirrus.llm.common import ROWS_PER_TASK, persisted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,18 +20,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = persisted(links.where("a != b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    size = edges.count()
+    edges = edges.coalesce(size // ROWS_PER_TASK + 1)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         upward = (both.where("v > u").join(low, "u")
                   .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        upward = persisted(upward.where("u != v").distinct())
+        upward = persisted(upward.where("u != v").distinct(), 2 * size)
         low = upward.groupBy("u").agg(F.min("v").alias("m"))
         downward = upward.join(low, "u")
         after = persisted(
             downward.select("u", F.col("m").alias("v"))
             .unionByName(downward.select(F.col("v").alias("u"), F.col("m").alias("v")))
-            .where("u != v").distinct())
+            .where("u != v").distinct(), 2 * size)
         ends = after.select(F.col("v").alias("u")).distinct()
         if after.join(ends, "u", "left_semi").isEmpty() and \
                 after.groupBy("u").count().where("count > 1").isEmpty():

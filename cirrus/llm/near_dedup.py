@@ -282,13 +282,14 @@ def _links(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
         centres = (members.groupBy("band", "value")
                    .agg(F.max(F.struct("reach", "node")).alias("top"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").select("band", "value", F.col("top.node").alias("centre")))
-        spokes = persisted(members.join(centres, ["band", "value"]).where("node != centre"))
+        size = members.count()  # each turn's tables hold no more rows than its members
+        spokes = persisted(members.join(centres, ["band", "value"]).where("node != centre"), size)
         first = spokes if first is None else first
         if spokes.isEmpty():
             return reduce(DataFrame.unionByName, links, spokes.select(
                 F.col("node").alias("a"), F.col("centre").alias("b"))), first
         ends = [F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")]
-        tested = persisted(_similar(spokes.select(*ends).distinct(), sets, similarity))
+        tested = persisted(_similar(spokes.select(*ends).distinct(), sets, similarity), size)
         links.append(tested.where("linked").select("a", "b"))
         apart = spokes.select("*", *ends).join(tested.where("not linked"), ["a", "b"], "left_semi")
         # The next coordinates after those that the bucket's members share already.
@@ -296,8 +297,8 @@ def _links(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
                      for step in range(1, SPLIT + 1)]
         members = persisted(apart.select(
             "band", F.xxhash64("value", *[F.substring("marks", at, F.lit(1)) for at in following]).alias("value"),
-            "node", "marks", "reach"))
-        sets = persisted(sets.join(members.select("node").distinct(), "node", "left_semi"))
+            "node", "marks", "reach"), size)
+        sets = persisted(sets.join(members.select("node").distinct(), "node", "left_semi"), size)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

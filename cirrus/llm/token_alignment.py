@@ -7,11 +7,13 @@ array gives, for each id of the first vocabulary, the id of the second with
 the same bytes; such groups are recognised by it and counted in vectors as
 long as the vocabulary. Only the links of other groups are shuffled by pair
 of ids.
+
+Both sides also cut where a word starts behind a single space, so each
+stretch between such places is aligned once per worker and remembered.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from collections.abc import Iterable, Iterator
