@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cirrus.operators import forecasts as fc
 from cirrus.operators import history, metrics, neighbours, readings, snapshot
+from cirrus.operators import temperature_map as grid
 from cirrus.sources import tables
 
 
@@ -53,6 +54,12 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return snapshot.snapshot_as_of(rows, as_of)
 
 
+def temperature_map(spark: SparkSession, data_dir: str, step_deg: float = 0.5,
+                    max_km: float = 200.0) -> DataFrame:
+    return grid.temperature_map(tables.cities(spark, data_dir), history_snapshot(spark, data_dir, "temp_c"),
+                                step_deg, max_km)
+
+
 def stale_cities(spark: SparkSession, data_dir: str, as_of=None,
                  max_age: timedelta = timedelta(hours=24)) -> DataFrame:
     return snapshot.stale_cities(tables.cities(spark, data_dir), typed_readings(spark, data_dir),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions import utc_date
-from cirrus.operators import decode, ingest
+from cirrus.operators import decode, ingest, skill
 from cirrus.session import checkpoint_dir, scratch_path
 from cirrus.sources import schemas, store, tables
 from cirrus.sources.store import Warehouse
@@ -35,16 +35,18 @@ def processed_payloads(wh: Warehouse) -> DataFrame:
     """``(fetch_date, payload_id)`` of payloads a crawl batch already stored.
 
     Every usable 2xx payload leaves exactly one such row: its reading in the
-    current table or a reading- or payload-level rejection in quarantine.
+    current table or its archive, or a reading- or payload-level rejection in
+    quarantine.
     ``fetch_date`` is the stored tables' partition column, so filtering on
     it prunes the stored side to the days present in a new batch instead of
     reading every stored id.
     """
     key = [schemas.FETCH_DATE, "payload_id"]
-    current = wh.read(store.CURRENT, CRAWL_BATCH_PREFIX, with_partitions=True).select(*key)
+    current, archived = (wh.read(spec, CRAWL_BATCH_PREFIX, with_partitions=True).select(*key)
+                         for spec in (store.CURRENT, store.ARCHIVED_CURRENT))
     rejected = (wh.read(store.QUARANTINE, CRAWL_BATCH_PREFIX, with_partitions=True)
                 .where(F.col("day_pos").isNull()).select(*key))
-    return current.unionByName(rejected)
+    return current.unionByName(archived).unionByName(rejected)
 
 
 def unprocessed(wh: Warehouse, decoded: DataFrame) -> DataFrame:
@@ -165,3 +167,10 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count(F.lit(1)).cast("bigint").alias("n_slots"),
                 F.avg("temp_c").alias("mean_temp_c"), F.avg("humidity").alias("mean_humidity"),
                 F.avg("precip_mm").alias("mean_precip_mm")))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours ahead the hourly forecast beats assuming that the temperature stays."""
+    checkpoint_dir(spark)
+    decoded = decode.decode_payloads(tables.responses(spark, data_dir))
+    return skill.forecast_skill(skill.usable_payloads(decoded).checkpoint(), tables.cities(spark, data_dir))

@@ -64,6 +64,10 @@ CURRENT = TableSpec("weather_current", schemas.WEATHER_CURRENT)
 FORECAST = TableSpec("weather_forecast", schemas.WEATHER_FORECAST)
 QUARANTINE = TableSpec("quarantine", schemas.QUARANTINE)
 STORED = (CURRENT, FORECAST, QUARANTINE)
+# Rows that no report can show any more.
+ARCHIVED_CURRENT = TableSpec("archived_current", schemas.WEATHER_CURRENT)
+ARCHIVED_FORECAST = TableSpec("archived_forecast", schemas.WEATHER_FORECAST)
+TABLES = (*STORED, ARCHIVED_CURRENT, ARCHIVED_FORECAST)
 
 
 class StoreChanged(RuntimeError):
@@ -290,7 +294,7 @@ class Replacement:
         self._writers: set[str] = set()
         self._old: dict[str, set[Partition]] = {}
         self.partitions = {spec.name: [*map(Partition, named.get(spec.name, [])),
-                                       *wh.written(spec, self._layout, self._before)] for spec in STORED}
+                                       *wh.written(spec, self._layout, self._before)] for spec in TABLES}
 
     def drop(self, spec: TableSpec, partitions: list[Partition]) -> None:
         """Partitions that no longer count once the replacement is published."""
@@ -308,7 +312,7 @@ class Replacement:
         late = sorted(set(wh._committed(layout)) - set(self._before))
         new = [writer + self._attempt for writer in self._writers]
         partitions = {}
-        for spec in STORED:
+        for spec in TABLES:
             old = self._old.get(spec.name, set())
             kept = [part for part in self.partitions[spec.name] if part not in old]
             partitions[spec.name] = [part.path for part in [*kept, *wh.written(spec, layout, [*new, *late])]]

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from cirrus.compare import diff
-from cirrus.plans import analysis, crawl, history, ingest, legacy, reports, snapshots, streams
+from cirrus.plans import analysis, crawl, history, ingest, legacy, reports, snapshots, streams, upkeep
 from cirrus.plans.sql import reference_sql
 
 INPUTS = ["cities", "crawl_runs", "responses", "reading_history", "forecast_history"]
@@ -20,7 +20,7 @@ QUERIES = {
         "daily_city_summary", "rolling_temperature", "temperature_anomalies", "wind_rose",
         "weather_desc_frequency", "coordinate_mismatch", "forecast_accuracy", "city_temperature_trend",
         "legacy_double_inserts", "humidity_anomalies", "monthly_climate_report", "neighbour_check",
-        "city_forecast_calendar"]},
+        "city_forecast_calendar", "temperature_map"]},
     **{name: getattr(crawl, name) for name in [
         "request_manifest", "failed_requests", "resume_stopped_runs", "fetch_success_rate",
         "retry_profile", "late_arrivals", "delivery_duplicates", "city_name_variants", "outage_streaks",
@@ -34,7 +34,8 @@ QUERIES = {
         "parse_responses", "extract_current", "explode_hourly", "rain_totals"]},
     **{name: getattr(ingest, name) for name in [
         "ingest_current", "ingest_forecast", "quarantine_rejects", "quarantine_summary", "hourly_profile",
-        "ingest_batch"]},
+        "ingest_batch", "forecast_skill"]},
+    **{name: getattr(upkeep, name) for name in ["archive_history", "merge_city_spellings"]},
     **{name: getattr(streams, name) for name in [
         "stream_ingest", "stream_latest_per_city", "stream_forecast_latest", "stream_quarantine_counts",
         "stream_run_completeness"]},
