@@ -267,16 +267,17 @@ def _links(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
 
     Left out of the members are the centres, which have met their whole bucket.
     """
+    most = nodes.count()
     buckets = nodes.select("node", "bands").dropDuplicates(["node"]).select(
         "node", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = persisted(buckets.join(shared, ["band", "value"]))
+    members = persisted(buckets.join(shared, ["band", "value"]), BANDS * most)
     # The more documents a node meets in all its buckets, the more central it is.
     reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
     marks = nodes.select("node", "marks").join(reach, "node").dropDuplicates(["node"])
-    members = persisted(members.drop("n").join(marks, "node"))
+    members = persisted(members.drop("n").join(marks, "node"), BANDS * most)
     sets = persisted(nodes.select("node", "elements").join(reach, "node", "left_semi")
-                     .dropDuplicates(["node"]))
+                     .dropDuplicates(["node"]), BANDS * most)
     links, first = [], None
     while True:
         centres = (members.groupBy("band", "value")

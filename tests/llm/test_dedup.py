@@ -9,7 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from cirrus.llm import exact_dedup, near_dedup, repeated_bytes, repeated_passages
+from cirrus.llm import components, exact_dedup, near_dedup, repeated_bytes, repeated_passages
 
 ODD = [(1, None), (2, ""), (3, "Same Text"), (4, "same text"), (4, "same text"), (5, "sÄme"), (6, "säme"),
        (None, "same TEXT"), (7, "word " * 30_000)]
@@ -54,6 +54,21 @@ def test_operators_take_an_empty_table(docs):
     assert repeated_bytes.remove_repeated_bytes(nothing).count() == 0
 
 
+@pytest.mark.parametrize("per_task", [0, 30, 500_000])
+def test_components_whatever_one_task_connects(spark, monkeypatch, per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", per_task)
+    rng = random.Random(3)
+    links = [(i, i + 1) for i in range(1000, 1020)] + [(7, 7)]
+    links += [(rng.randrange(60), rng.randrange(60)) for _ in range(30)] * 2
+    lowest = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in lowest:
+        for a, b in links:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted(lowest.items())
+
+
 def test_near_duplicates_link_at_the_similarity(docs):
     words = [f"w{i}" for i in range(200)]
     edited = words[:100] + ["new"] + words[101:]          # 191 of 201 runs in common
