@@ -47,6 +47,8 @@ SPLIT = 3
 SKETCH = 16
 # Members of a bucket that one task compares with the bucket's smaller components.
 BLOCK = 2000
+# Of the smaller components' members, as many are compared with a block at a time.
+CHUNK = 200
 # Elements are told apart by this many bits within a batch; the rest holds the document's number.
 _ELEMENT_BITS = 44
 # Chances that a cell of area 1 holds at most 0, 1, 2, ... darts.
@@ -196,34 +198,89 @@ def _mixed_buckets(members: DataFrame, component: DataFrame, nodes: DataFrame) -
     return persisted(mixed_members.join(short, "node"))
 
 
-def _hidden_pairs(mixed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different components ``(c, d)`` that share a bucket and may be similar.
+def _words(column: pa.Array, width: int) -> np.ndarray:
+    """Rows of ``width`` 64-bit words from lists or binary values of that length."""
+    if pa.types.is_binary(column.type):
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, width)
+    return column.flatten().to_numpy().view(np.uint64).reshape(-1, width)
 
-    ``x`` and ``y`` are the two rows, ``slack`` tells by how many bits their
-    sketches differ less than they may. The result isn't stored as a whole.
+
+def _meetings(similarity: float, exact: bool):
+    """One pair of each two components that meet in a group of ``group, outside, node, component, size, sketch``.
+
+    Each row from outside the main component meets the group's own rows, which
+    come first. The pair is the one whose sketches leave most room or, if
+    ``exact``, one whose ``elements`` are similar.
     """
-    bucket = ["band", "value"]
-    row = F.struct(*[name for name in mixed.columns if name not in (*bucket, "main", "blocks")])
+    def alike(x: pa.Scalar, y: pa.Scalar, sizes: int) -> bool:
+        common = len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy()))
+        return common >= similarity * (sizes - common)
+
+    def met(own: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = [side["size"].to_numpy().astype(np.int64) for side in (others, own)]
+        names = _words(pa.concat_arrays([others["component"], own["component"]]), 2)
+        _, name = np.unique(names, axis=0, return_inverse=True)
+        x_name, y_name = name.ravel()[:len(others)], name.ravel()[len(others):]
+        both = sizes[0][:, None] + sizes[1]
+        low = np.minimum(sizes[0][:, None], sizes[1])
+        x, y = np.nonzero((x_name[:, None] != y_name) & (low + 1e-6 >= similarity * (both - low)))
+        apart = np.zeros(len(x), np.int64)
+        for x_word, y_word in zip(_words(others["sketch"], SKETCH).T, _words(own["sketch"], SKETCH).T):
+            apart += np.bitwise_count(x_word[x] ^ y_word[y])
+        # Sets of this similarity differ in at most this share of their elements.
+        slack = (1 - similarity) / (1 + similarity) * both[x, y] + 1e-6 - apart
+        order = np.argsort(-slack, kind="stable")[:np.count_nonzero(slack >= 0)]
+        x, y, slack = x[order], y[order], slack[order]
+        ends = np.minimum(x_name[x], y_name[y]) * len(name) + np.maximum(x_name[x], y_name[y])
+        if exact:
+            linked: dict[int, int] = {}
+            for at, pair in enumerate(ends.tolist()):
+                if pair not in linked and alike(others["elements"][x[at]], own["elements"][y[at]], both[x[at], y[at]]):
+                    linked[pair] = at
+            kept = np.array([*linked.values()], np.int64)
+        else:
+            kept = np.unique(ends, return_index=True)[1]
+        x, y = pa.array(x[kept]), pa.array(y[kept])
+        yield pa.RecordBatch.from_arrays(
+            [others["node"].take(x), own["node"].take(y), others["component"].take(x), own["component"].take(y),
+             pa.array(slack[kept])], names=["x", "y", "of_x", "of_y", "slack"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, own = None, []
+        for batch in batches:
+            kind = np.stack([batch["group"].to_numpy(), batch["outside"].to_numpy(zero_copy_only=False)], axis=1)
+            cuts = [0, *(np.flatnonzero((kind[1:] != kind[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                if kind[start, 0] != group:
+                    group, own = kind[start, 0], []
+                part = batch.slice(start, end - start)
+                if not kind[start, 1]:
+                    own.append(part)
+                    continue
+                for rows in own:
+                    for at in range(0, len(part), CHUNK):
+                        yield from met(rows, part.slice(at, CHUNK))
+    return run
+
+
+def _hidden_pairs(mixed: DataFrame, similarity: float, exact: bool = False) -> DataFrame:
+    """A pair ``(a, b)`` of each two components ``(c, d)`` that share a bucket and may be similar.
+
+    With ``exact``, ``mixed`` has ``elements`` too and the pairs are similar.
+    """
+    rows = [name for name in mixed.columns if name not in ("band", "value", "main", "blocks")]
     # Each member is in one block of its bucket; those outside the main component meet all blocks.
-    every = mixed.select(*bucket, F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), row.alias("y"))
-    others = mixed.where("component != main").select(
-        *bucket, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), row.alias("x"))
-    apart = reduce(Column.__add__, [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]))
-                                    for i in range(SKETCH)])
-    # Sets of this similarity differ in at most this share of their elements.
-    most = (1 - similarity) / (1 + similarity) * (F.col("x.size") + F.col("y.size")) + 1e-6
-    low, high = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    met = others.join(every, (others["band"] == every["band"]) & (others["value"] == every["value"])
-                      & (others["block"] == every["block"]) & (F.col("x.component") != F.col("y.component"))
-                      & (low + 1e-6 >= similarity * high) & (apart <= most))
-    return met.select("x", "y", F.least("x.component", "y.component").alias("c"),
-                      F.greatest("x.component", "y.component").alias("d"), (most - apart).alias("slack"))
-
-
-def _one_pair(met: DataFrame) -> DataFrame:
-    """The most promising pair ``(a, b)`` of each two components."""
-    pair = F.struct(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-    return met.groupBy("c", "d").agg(F.max_by(pair, F.struct("slack", pair)).alias("pair")).select("c", "d", "pair.*")
+    own = mixed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("outside", F.lit(0))
+    others = mixed.where("component != main").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).withColumn("outside", F.lit(1))
+    met = (own.unionByName(others).select(F.xxhash64("band", "value", "block").alias("group"), "outside", *rows)
+           .repartition("group").sortWithinPartitions("group", "outside")
+           .mapInArrow(_meetings(similarity, exact), "x binary, y binary, of_x binary, of_y binary, slack double"))
+    pair = F.struct(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return (met.groupBy(F.least("of_x", "of_y").alias("c"), F.greatest("of_x", "of_y").alias("d"))
+            .agg(F.max_by(pair, F.struct("slack", pair)).alias("pair")).select("c", "d", "pair.*"))
 
 
 def _components(signed: DataFrame, similarity: float) -> DataFrame:
@@ -233,7 +290,7 @@ def _components(signed: DataFrame, similarity: float) -> DataFrame:
     component = persisted(connected_components(links))
     mixed = _mixed_buckets(members, component, nodes)
     # One link is enough to connect two components, so the most promising pair goes first.
-    first = persisted(_one_pair(_hidden_pairs(mixed, similarity)))
+    first = persisted(_hidden_pairs(mixed, similarity))
     if first.isEmpty():
         return component
     tested = _similar(first.select("a", "b").distinct(), _sets_of(first, nodes), similarity)
@@ -248,11 +305,11 @@ def _components(signed: DataFrame, similarity: float) -> DataFrame:
     # Components that are still apart meet once more, with every possible pair compared exactly.
     open_ones = apart.select(F.explode(F.array("c", "d")).alias("component")).distinct()
     mixed = mixed.join(open_ones, "component", "left_semi")
+    for name in ("component", "main"):
+        now = component.select(F.col("node").alias(name), F.col("component").alias("now"))
+        mixed = mixed.join(now, name, "left").withColumn(name, F.coalesce("now", name)).drop("now")
     sets = nodes.select("node", "elements").dropDuplicates(["node"])
-    met = _hidden_pairs(mixed.join(sets, "node"), similarity).join(apart, ["c", "d"], "left_semi")
-    common = F.size(F.array_intersect("x.elements", "y.elements"))
-    similar = met.where(common >= similarity * (F.col("x.size") + F.col("y.size") - common))
-    linked = persisted(_one_pair(similar).select("a", "b"))
+    linked = persisted(_hidden_pairs(mixed.join(sets, "node"), similarity, exact=True).select("a", "b"))
     return component if linked.isEmpty() else connected_components(found.unionByName(linked))
 
 
