@@ -1,21 +1,24 @@
 """Approximate nearest neighbours by NN-descent and greedy graph search.
 
-Every vector keeps a list of its nearest known others. The lists start within
-small cells of vectors that lie on the same side of random planes. Then each
-turn joins the lists: whoever is near a vector, or has it in its list, meets
-the others around it, and pairs that come out nearer than what a list holds
-replace its worst entries.
-
-A query starts at its own place in the graph and looks at the lists of the
-nearest vectors found so far until the best ``BEAM`` of them are all looked
-at. Nearness is the inner product. For the graph, vectors are given one more
+Vectors are dealt out at random into shards, each of which links its vectors
+to their nearest others by NN-descent: lists start within small cells of
+vectors that lie on the same side of random planes, then each vector looks at
+the lists of those in its own list, until few entries change.
+
+Every query visits every shard. There it starts from the vectors of its cells
+and looks at the links of the nearest ones found so far, until the best
+``BEAM`` of them are all looked at. A vector thus travels once, and the lists
+never leave their shard. Shards grow with the table, up to ``SHARD`` vectors,
+so that a query has few of them to visit.
+
+Nearness is the inner product. For the graph, vectors are given one more
 component that makes all equally long, so that the largest inner product
 belongs to the nearest point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,130 +27,233 @@ from pyspark.sql import functions as F
 
 from cirrus.llm.common import persisted
 
-LIST = 40
-TURNS = 5
+LIST = 32
 BEAM = 160
+# A table of this size is one shard; one of 100 times as many vectors has 10. None has more than SHARD.
+FIRST_SHARD = 6_000
+SHARD = 500_000
 # Vectors in a starting cell, and how many times cells are drawn.
-CELL = 512
-DRAWS = 3
-# Better pairs that a vector's surroundings propose to each member in one turn.
-PROPOSALS = 10
+CELL = 4096
+DRAWS = 4
+# NN-descent ends once less than this share of the entries is still to be looked at.
+SETTLED = 0.1
+# Entries whose links are looked at in one step, and vectors that take a step together.
+WIDTH = 4
+BLOCK = 128
+
+# An entry of a list is one number: its distance in the upper half, then its
+# place among the points, then whether its links are still to be looked at.
+_NOTHING = np.int64(0x7FFFFFFF7FFFFFFE)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, vector`` as doubles, without null, zero or non-finite vectors."""
-    value = F.col("embedding").cast("array<double>")
-    rows = vectors.select("vec_id", value.alias("vector")).where(
+    """``vec_id, vector`` without null, zero or non-finite vectors."""
+    return vectors.select("vec_id", F.col("embedding").alias("vector")).where(
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
         & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         & F.exists("vector", lambda x: x != 0))
-    return rows
 
 
-def _dot(a: Column | str, b: Column | str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """``rows`` with one vector for each ``vec_id``; equal rows may remain."""
+    mark = F.xxhash64("vector")
+    unlike = persisted(rows.groupBy("vec_id").agg(F.min(mark).alias("kept"), F.max(mark).alias("other"))
+                       .where("kept != other").select("vec_id", "kept"))
+    if unlike.isEmpty():
+        return rows
+    return rows.join(unlike, "vec_id", "left").where(F.col("kept").isNull() | (mark == F.col("kept"))).drop("kept")
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(ids, worst, points)`` of consecutive rows that share ``centre``, across batches."""
-    held: list = []
+def _entries(score: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Entries for points of length 1 at ``place``, with links to look at."""
+    return ((2 - score) * np.float32(2**29)).astype(np.int64) << 32 | place.astype(np.int64) << 1 | 1
 
-    def joined() -> tuple:
-        return tuple(np.concatenate([part[i] for part in held]) for i in range(1, 4))
 
-    for batch in batches:
-        centre = np.asarray(batch.column(0))
-        if not len(centre):
-            continue
-        points = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.float16).reshape(len(batch), -1)
-        ids, worst = np.asarray(batch.column(1)), np.asarray(batch.column(2))
-        cuts = [0, *(np.flatnonzero(np.diff(centre)) + 1).tolist(), len(centre)]
-        for a, b in zip(cuts, cuts[1:]):
-            if held and held[0][0] != centre[a]:
-                yield joined()
-                held = []
-            held.append((centre[a], ids[a:b], worst[a:b], points[a:b]))
-    if held:
-        yield joined()
+def _places(entries: np.ndarray) -> np.ndarray:
+    """Places of ``entries``; the first of the row where there is nothing."""
+    return (np.where(entries == _NOTHING, entries[:, :1], entries) & 0xFFFFFFFF) >> 1
+
+
+def _turned(entries: np.ndarray) -> np.ndarray:
+    """``entries`` with their halves exchanged."""
+    return (entries & 0xFFFFFFFF) << 32 | entries >> 32
+
+
+def _best(entries: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` nearest distinct entries of each row, in order."""
+    # By place, as the distance of a point may differ in its last digits from one product to the next.
+    entries = np.sort(_turned(entries), axis=1)
+    again = entries[:, 1:] >> 33 == entries[:, :-1] >> 33
+    entries[:, 1:][again] = _turned(_NOTHING)
+    entries = np.sort(_turned(entries), axis=1)[:, :size]
+    return np.pad(entries, ((0, 0), (0, size - entries.shape[1])), constant_values=_NOTHING)
+
 
+class _Cells:
+    """Points halved again and again by random planes, into cells of about ``CELL``."""
+
+    def __init__(self, points: np.ndarray, rng: np.random.Generator):
+        self.points, self.planes = points, []
+        self.order, self.ends = np.arange(len(points)), np.array([len(points)])
+        for _ in range((len(points) // CELL).bit_length()):
+            a, b = points[rng.integers(len(points), size=2)]
+            side = points @ (a - b)
+            sizes = np.diff(self.ends, prepend=0)
+            self.order = self.order[np.lexsort((side[self.order], np.repeat(np.arange(len(sizes)), sizes)))]
+            middle = self.ends - (sizes + 1) // 2
+            self.planes.append((a - b, side[self.order[middle]]))
+            self.ends = np.column_stack([middle, self.ends]).ravel()
+
+    def nearest(self, asked: np.ndarray, size: int) -> np.ndarray:
+        """Entries for the ``size`` nearest points in the cell of each of ``asked``."""
+        cell = np.zeros(len(asked), np.int64)
+        for plane, middle in self.planes:
+            cell = 2 * cell + (asked @ plane >= middle[cell])
+        found = np.full((len(asked), size), _NOTHING)
+        order = np.argsort(cell, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            near = self.order[self.ends[cell[rows[0]] - 1] if cell[rows[0]] else 0:self.ends[cell[rows[0]]]]
+            members, most = self.points[near].T, min(size, len(near))
+            for some in np.array_split(rows, len(rows) // BLOCK + 1):
+                score = asked[some] @ members
+                best = np.argpartition(score, len(near) - most, axis=1)[:, len(near) - most:]
+                found[some, :most] = _entries(np.take_along_axis(score, best, axis=1), near[best])
+        return found
+
+
+def _step(asked: np.ndarray, entries: np.ndarray, points: np.ndarray, links: np.ndarray, width: int) -> np.ndarray:
+    """``entries`` after a look at the links of the ``width`` nearest that are still to be looked at."""
+    chosen = np.argsort(1 - (entries & 1), axis=1, kind="stable")[:, :width]
+    near = links[np.take_along_axis(_places(entries), chosen, axis=1)].reshape(len(asked), -1)
+    entries = entries.copy()
+    np.put_along_axis(entries, chosen, np.take_along_axis(entries, chosen, axis=1) & ~1, axis=1)
+    score = np.matmul(points[near], asked[:, :, None])[:, :, 0]
+    return _best(np.concatenate([entries, _entries(score, near)], axis=1), entries.shape[1])
+
+
+def _with_reversed(entries: np.ndarray) -> np.ndarray:
+    """Links of each point: its list, and as many of the points that list it.
+
+    Those that few others list come first, as they are hard to reach otherwise.
+    """
+    count, size = entries.shape
+    listed = _places(entries)
+    known = np.bincount(listed.ravel(), minlength=count)
+    order = np.lexsort((np.repeat(known, size), listed.ravel()))
+    target, origin = listed.ravel()[order], order // size
+    place = np.arange(len(order)) - np.searchsorted(target, np.arange(count))[target]
+    links = np.concatenate([listed, listed], axis=1).astype(np.int32)
+    few = place < size
+    links[target[few], size + place[few]] = origin[few]
+    return links
 
-def _proposals(number: int):
-    """For each member of a group, up to ``number`` others nearer than its ``worst``."""
+
+def _linked(points: np.ndarray, cells: list[_Cells]) -> np.ndarray:
+    """NN-descent: the links of each point. A point is in its own list."""
+    entries = _best(np.concatenate([draw.nearest(points, LIST) for draw in cells], axis=1), LIST)
+    while True:
+        links = _with_reversed(entries)
+        if np.count_nonzero(entries & 1) <= SETTLED * entries.size:
+            return links
+        for start in range(0, len(points), BLOCK):
+            block = slice(start, start + BLOCK)
+            entries[block] = _step(points[block], entries[block], points, links, 2 * WIDTH)
+
+
+class _Shard:
+    """Searchable vectors; of equal ones, the ``k + 1`` with the smallest ids count."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.k = k
+        whole = np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+        _, first, group = np.unique(whole, return_index=True, return_inverse=True)
+        self.vectors = vectors[first]
+        order = np.lexsort((ids, group))
+        ids, group = ids[order], group[order]
+        new = np.append(True, (ids[1:] != ids[:-1]) | (group[1:] != group[:-1]))
+        ids, group = ids[new], group[new]
+        few = np.arange(len(ids)) - np.searchsorted(group, group) <= k
+        self.ids, self.counts = ids[few], np.bincount(group[few])
+        self.starts = np.cumsum(self.counts) - self.counts
+
+        scaled = self.vectors / np.abs(self.vectors).max().astype(float)
+        length = np.einsum("ij,ij->i", scaled, scaled)
+        level = np.sqrt(length.max() - length)
+        self.points = (np.column_stack([scaled, level]) / np.sqrt(length.max())).astype(np.float32)
+        rng = np.random.default_rng(0)
+        self.cells = [_Cells(self.points, rng) for _ in range(DRAWS)]
+        self.links = _linked(self.points, self.cells)
+
+    def search(self, query_ids: np.ndarray, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, ...]:
+        """``query_id, vec_id, score`` of the ``k`` nearest others found for each query."""
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(float)
+        scaled /= np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+        asked = np.column_stack([scaled, np.zeros(len(scaled))]).astype(np.float32)
+        entries = _best(np.concatenate([draw.nearest(asked, beam) for draw in self.cells], axis=1), beam)
+        while len(rows := np.flatnonzero((entries & 1).any(axis=1))):
+            entries[rows] = _step(asked[rows], entries[rows], self.points, self.links, WIDTH)
+
+        entries = entries[:, :2 * self.k + 1]
+        query, column = np.nonzero(entries != _NOTHING)
+        point = _places(entries)[query, column]
+        score = np.zeros(len(point))
+        for a, b in zip(vectors.T.astype(float), self.vectors.T):
+            score += a[query] * b[point]
+        copies = self.counts[point]
+        nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        ids = self.ids[np.repeat(self.starts[point], copies) + nth]
+        query, score = np.repeat(query, copies), np.repeat(score, copies)
+        other = ids != query_ids[query]
+        query, ids, score = query[other], ids[other], score[other]
+        order = np.lexsort((ids, -score, query))
+        query, ids, score = query[order], ids[order], score[order]
+        few = np.arange(len(query)) - np.searchsorted(query, query) < self.k
+        return query_ids[query[few]], ids[few], score[few]
+
+
+def _packed(kind: np.dtype, k: int) -> Callable:
+    """Vectors as bytes; of equal ones in a batch, the ``k + 1`` with the smallest ids and all queries."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, worst, points in _groups(batches):
-            ids, first = np.unique(ids, return_index=True)
-            worst, points = worst[first], points[first].astype(np.float32)
-            if len(ids) < 2:
+        for batch in batches:
+            if not len(batch):
                 continue
-            score = points @ points.T
-            np.fill_diagonal(score, -np.inf)
-            most = min(number, len(ids) - 1)
-            best = np.argpartition(-score, most - 1, axis=1)[:, :most]
-            value = np.take_along_axis(score, best, axis=1)
-            near = value > worst[:, None]
+            ids, asks = np.asarray(batch.column(0)), batch.column(2).to_numpy(zero_copy_only=False)
+            vectors = [np.asarray(v.values, kind).tobytes() for v in batch.column(1)]
+            seen: dict[bytes, int] = {}
+            kept = np.zeros(len(ids), bool)
+            for row in np.argsort(ids, kind="stable"):
+                seen[vectors[row]] = seen.get(vectors[row], 0) + 1
+                kept[row] = seen[vectors[row]] <= k + 1
+            rows = np.flatnonzero(kept | asks)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, most)[near.ravel()]), pa.array(ids[best][near]), pa.array(value[near])],
-                names=["node", "other", "score"])
+                [pa.array(ids[rows]), pa.array([vectors[row] for row in rows], pa.binary()), pa.array(asks[rows])],
+                names=["vec_id", "vector", "asks"])
     return run
 
 
-def _compact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Points as half-precision numbers, scaled to a length of 1: enough to build the graph."""
-    for batch in batches:
-        points = [np.asarray(p.values) for p in batch.column(1)]
-        short = [(p / max(np.sqrt(p @ p), 1e-300)).astype(np.float16).tobytes() for p in points]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["id", "point"])
-
-
-def _meet(members: DataFrame, number: int) -> DataFrame:
-    """Proposals ``node, other, score`` within groups of ``centre, id, worst, point``."""
-    return (members.select("centre", "id", "worst", "point").repartition("centre").sortWithinPartitions("centre")
-            .mapInArrow(_proposals(number), "node bigint, other bigint, score float"))
-
-
-def _lists(pairs: DataFrame) -> DataFrame:
-    """The ``LIST`` nearest of each node's distinct ``pairs``."""
-    best = Window.partitionBy("node").orderBy(F.col("score").desc(), "other")
-    return (pairs.groupBy("node", "other").agg(F.max("score").alias("score"))
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LIST).drop("place"))
-
-
-def _reversed(graph: DataFrame) -> DataFrame:
-    """For each node, the ``LIST`` nearest of those that list it."""
-    best = Window.partitionBy("node").orderBy(F.col("score").desc(), "other")
-    return (graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score")
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LIST).drop("place"))
-
-
-def neighbour_graph(points: DataFrame, seed: int = 0) -> DataFrame:
-    """Links ``node, other`` in both directions for ``id, point`` rows of equally long points."""
-    count = points.count()
-    size = len(points.select("point").first()[0]) if count else 1
-    planes = max(count // CELL, 1).bit_length() - 1
-    rng = np.random.default_rng(seed)
-    compact = persisted(points.mapInArrow(_compact, "id bigint, point binary"))
-    started = None
-    for draw in range(DRAWS):
-        sides = [F.when(_dot("point", F.array(*[F.lit(float(x)) for x in rng.normal(size=size)])) > 0,
-                        F.lit(1 << plane)).otherwise(F.lit(0)) for plane in range(planes)]
-        cells = persisted(points.select("id", sum(sides, F.lit(0).cast("bigint")).alias("cell")).join(compact, "id"))
-        # A crowded cell is dealt out at random into several.
-        parts = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
-        members = cells.join(F.broadcast(parts), "cell").select(
-            F.xxhash64("cell", F.pmod(F.xxhash64("id", F.lit(draw)), F.col("parts"))).alias("centre"),
-            "id", F.lit(float("-inf")).cast("float").alias("worst"), "point")
-        found = _meet(members, LIST)
-        started = found if started is None else started.unionByName(found)
-    graph = persisted(_lists(started))
-    for _ in range(TURNS):
-        around = graph.unionByName(_reversed(graph)).select(F.col("node").alias("centre"), F.col("other").alias("id"))
-        around = around.unionByName(points.select(F.col("id").alias("centre"), "id")).distinct()
-        known = graph.groupBy("node").agg(F.min("score").alias("low"), F.count(F.lit(1)).alias("n"))
-        bounds = compact.join(known, F.col("id") == F.col("node"), "left").select(
-            "id", "point", F.when(F.col("n") == LIST, F.col("low"))
-            .otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
-        graph = persisted(_lists(graph.unionByName(_meet(around.join(bounds, "id"), PROPOSALS))))
-    return persisted(graph.unionByName(_reversed(graph)).select("node", "other").distinct())
+def _searched(kind: np.dtype, k: int, beam: int) -> Callable:
+    """Builds a shard from the rows that don't ask, which come first, and searches it for the others."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard, last = [], None, None
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids, asks = np.asarray(batch.column(0)), batch.column(2).to_numpy(zero_copy_only=False)
+            vectors = np.frombuffer(b"".join(batch.column(1).to_pylist()), kind).reshape(len(ids), -1)
+            if not asks.all():
+                held.append((ids[~asks], vectors[~asks]))
+            if not asks.any() or not held and shard is None:
+                continue
+            if shard is None:
+                shard = _Shard(*[np.concatenate(part) for part in zip(*held)], k)
+                held = []
+            ids, vectors = ids[asks], vectors[asks]
+            new = np.append(ids[0] != last, ids[1:] != ids[:-1])  # equal rows may ask twice
+            ids, vectors, last = ids[new], vectors[new], ids[-1]
+            for start in range(0, len(ids), BLOCK):
+                found = shard.search(ids[start:start + BLOCK], vectors[start:start + BLOCK], beam)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+    return run
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, beam: int = BEAM) -> DataFrame:
@@ -161,37 +267,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, beam: int = BEAM) -> D
     stands for the ``k + 1`` smallest ids among them: no others can be among
     the nearest.
     """
-    rows = persisted(_usable(vectors).dropDuplicates(["vec_id"]))
-    spread = rows.withColumn("spread", F.pmod(F.xxhash64("vec_id"), F.lit(32)))
-    for keys in (["vector", "spread"], ["vector"]):
-        first = Window.partitionBy(*keys).orderBy("vec_id")
-        spread = spread.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
-    members = persisted(spread.withColumn("id", F.min("vec_id").over(Window.partitionBy("vector")))
-                        .select("id", "vec_id", "vector"))
-    length = F.sqrt(_dot("vector", "vector"))
-    longest = members.agg(F.max(length).alias("longest"))  # a single row
-    level = F.sqrt(F.greatest(F.col("longest") * F.col("longest") - length * length, F.lit(0.0)))
-    points = persisted(members.where("id = vec_id").crossJoin(F.broadcast(longest)).select(
-        "id", F.concat("vector", F.array(level)).alias("point"), "vector"))
-    graph = neighbour_graph(points.select("id", "point"))
-
-    queries = persisted(rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")))
-    start = queries.join(points.select("id", "vector"), F.col("asked") == F.col("vector"))
-    seen = persisted(start.select("query_id", "id", _dot("asked", "vector").alias("score"), F.lit(False).alias("done")))
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
-    while True:
-        ranked = seen.withColumn("open", (F.row_number().over(best) <= beam) & ~F.col("done"))
-        ranked = persisted(ranked)
-        if ranked.where("open").isEmpty():
-            break
-        reached = (ranked.where("open").join(graph, F.col("id") == F.col("node"))
-                   .select("query_id", F.col("other").alias("id")).distinct()
-                   .join(ranked.select("query_id", "id"), ["query_id", "id"], "left_anti"))
-        scored = (reached.join(points.select("id", "vector"), "id").join(queries, "query_id")
-                  .select("query_id", "id", _dot("asked", "vector").alias("score"), F.lit(False).alias("done")))
-        seen = ranked.select("query_id", "id", "score", (F.col("done") | F.col("open")).alias("done")).unionByName(scored)
+    usable = _usable(vectors)
+    single = usable.schema["vector"].dataType.elementType.typeName() == "float"
+    kind = np.dtype(np.float32 if single else np.float64)
+    rows = _one_per_id(usable).withColumn("asks", F.coalesce(is_query, F.lit(False)))
+    if not single:
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
+    count = usable.count()
+    shards = max(round((count / FIRST_SHARD) ** 0.5), -(-count // SHARD), 1)
+    rows = rows.mapInArrow(_packed(kind, k), "vec_id bigint, vector binary, asks boolean")
+    # A vector goes to the shard that its hash names, and once more to every shard if it asks.
+    home = F.struct(F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"))
+    visits = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: F.struct(shard.alias("shard"), F.lit(True).alias("asks")))
+    to = F.explode(F.when(F.col("asks"), F.concat(F.array(home), visits)).otherwise(F.array(home)))
+    found = (rows.select("vec_id", "vector", to.alias("to")).select("vec_id", "vector", "to.*")
+             .repartitionById(shards, F.col("shard"))
+             .sortWithinPartitions("asks", "vec_id").select("vec_id", "vector", "asks")
+             .mapInArrow(_searched(kind, k, beam), "query_id bigint, vec_id bigint, score double"))
     top = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (ranked.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-            .select("query_id", "id", "score").join(members.select("id", "vec_id"), "id")
-            .where("vec_id != query_id").withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return persisted(found.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
+                     .select("query_id", "rank", "vec_id", "score"))
