@@ -9,7 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from cirrus.llm import components, exact_dedup, near_dedup, repeated_bytes, repeated_passages
+from cirrus.llm import components, exact_dedup, near_dedup, repeated_bytes, repeated_passages, slices
 
 ODD = [(1, None), (2, ""), (3, "Same Text"), (4, "same text"), (4, "same text"), (5, "sÄme"), (6, "säme"),
        (None, "same TEXT"), (7, "word " * 30_000)]
@@ -173,3 +173,13 @@ def test_repeated_bytes_equal_brute_force(docs, size):
         expected[doc_id] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), sha256(kept).hexdigest(), kept)
     rows = repeated_bytes.remove_repeated_bytes(docs(*texts), size).collect()
     assert {r[0]: (*r[1:5], bytes(r[5])) for r in rows} == expected
+
+
+def test_long_texts_share_a_slice_and_are_worked_on_in_parts(docs):
+    rng = random.Random(4)
+    texts = [rng.randbytes(100_000).hex() for _ in range(16)]  # made up for the test
+    table = docs(*enumerate(texts + [texts[0], "x" + texts[15][100:]])).coalesce(1)
+    # Each slice sends a row to each bucket, so few slices are needed.
+    assert slices.slice_documents(table, repeated_bytes.SLICE_BYTES).count() == 1
+    removed = {r.doc_id: r.n_removed for r in repeated_bytes.remove_repeated_bytes(table).collect()}
+    assert removed == dict.fromkeys(range(16), 0) | {16: 200_000, 17: 199_900}
