@@ -102,7 +102,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, warehouse: str,
     wh = Warehouse(spark, warehouse)
     batch_id = batch_id or store.new_batch_id(CRAWL_BATCH_PREFIX.rstrip("-"))
     checkpoint_dir(spark)
-    decoded = decode.decode_payloads(responses).checkpoint(eager=True)
+    decoded = decode.without_slots(decode.decode_payloads(responses)).checkpoint(eager=True)
     already = wh.is_committed(batch_id)
     write_decoded_batch(wh, decoded, batch_id)
     return IngestResult(batch_id, ingest.run_summary(decoded), not already)

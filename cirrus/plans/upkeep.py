@@ -86,7 +86,7 @@ def rebuild_days(spark: SparkSession, responses: DataFrame, warehouse: str,
     checkpoint_dir(spark)
     # Without any stamped response and any given date there is no day to rebuild.
     landed = responses.where(day.between(F.lit(first), F.lit(last)))
-    decoded = decode.decode_payloads(landed).checkpoint()
+    decoded = decode.without_slots(decode.decode_payloads(landed)).checkpoint()
     wh = Warehouse(spark, warehouse)
     wh.create_all()
     if first is not None and last is not None:

@@ -203,3 +203,9 @@ def test_variant_spellings_take_the_listed_name(spark, landed, scratch):
     ingest_plan.ingest_responses(spark, landed, root)
     assert rows_of(spark, root) == after
     assert upkeep.merge_spellings(spark, listed, os.path.join(scratch, "empty")).count() == 0
+
+
+def test_ingest_keeps_no_hourly_slots(spark, landed, scratch):
+    summary = ingest_plan.ingest_responses(spark, landed, os.path.join(scratch, "wh")).summary
+    kept = summary._jdf.queryExecution().analyzed().collectLeaves().head().schema().json()
+    assert "forecast_date" in kept and "slots" not in kept
