@@ -24,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from cirrus.llm.remembered import Remembered
+from cirrus.llm.remembered import Remembered, held
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # No match of the pattern reaches over a space that is followed by anything but white space.
@@ -138,16 +138,6 @@ class ByteBpe:
         return b"".join(map(self._bytes.__getitem__, memoryview(ids).cast("I")))
 
 
-_loaded: list = [None, None]
-
-
-def _encoder(shared) -> ByteBpe:
-    """The worker's encoder for a broadcast vocabulary, built once per process."""
-    if _loaded[0] is not shared.value:
-        _loaded[:] = shared.value, ByteBpe(shared.value)
-    return _loaded[1]
-
-
 def _each(docs: DataFrame, ranks: dict[bytes, int], schema: str, columns) -> DataFrame:
     """Apply ``columns(encoder, texts) -> list of arrays`` to batches of ``doc_id, text``."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -155,7 +145,7 @@ def _each(docs: DataFrame, ranks: dict[bytes, int], schema: str, columns) -> Dat
     names = ["doc_id", *[column.split()[0] for column in schema.split(", ")]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        encoder = held(ByteBpe, shared.value)
         for batch in batches:
             texts = (text.as_py() or "" for text in batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns(encoder, texts)], names=names)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cirrus.llm.remembered import Remembered
+from cirrus.llm.remembered import Remembered, held
 
 SPACE = "▁"
 # Longer stretches are counted anew each time, so that the memory stays small.
@@ -95,16 +95,6 @@ class PieceCounter:
         return sum(map(self._counts.__getitem__, self._cut(self._model.normalize(text))))
 
 
-_loaded: list = [None, None]
-
-
-def _counter(shared) -> PieceCounter:
-    """The worker's counter for a broadcast model, built once per process."""
-    if _loaded[0] is not shared.value:
-        _loaded[:] = shared.value, PieceCounter(shared.value)
-    return _loaded[1]
-
-
 def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of every whole text.
 
@@ -117,7 +107,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(shared).count
+        count = held(PieceCounter, shared.value).count
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
             yield pa.RecordBatch.from_arrays(

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.llm.common import persisted
+from cirrus.llm.remembered import release
 from cirrus.llm.words import mix, text_slices
 
 ORDER = 6
@@ -42,6 +43,8 @@ ROOM = 5 / 3
 # Raw scores are compared in steps of this size when the threshold is set.
 STEP = 1 / 10000
 HELD_RUNS = 1_000_000
+# Texts are scored in slices of about this many bytes; each byte takes some 60 bytes of memory meanwhile.
+SCORED_BYTES = 250_000
 LOWEST = -20.0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -70,6 +73,7 @@ def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(keys >> 1), pa.array(np.where(toxic, counts, 0)), pa.array(np.where(toxic, 0, counts))],
             names=["run", "toxic", "other"])
 
+    release()
     for batch in batches:
         toxic = np.asarray(batch.column(1)).astype(np.int64)
         for row, data, limits in text_slices(batch.column(0), 1_000_000):
@@ -182,8 +186,9 @@ def _scored(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
-            raw = [shared.value.raw(data, limits) for _, data, limits in text_slices(batch.column(0))]
+            raw = [shared.value.raw(data, limits) for _, data, limits in text_slices(batch.column(0), SCORED_BYTES)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(np.concatenate([*raw, np.zeros(0)]))], names=[*columns, "raw"])
 
@@ -252,8 +257,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     at = docs.columns.index("text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
-            raw = [shared.value.raw(data, limits) for _, data, limits in text_slices(batch.column(at))]
+            raw = [shared.value.raw(data, limits) for _, data, limits in text_slices(batch.column(at), SCORED_BYTES)]
             yield batch.filter(pa.array(np.concatenate([*raw, np.zeros(0)]) < model.threshold))
 
     return docs.mapInArrow(run, docs.schema)
