@@ -30,6 +30,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cirrus.llm.plain_words import PlainWords
+from cirrus.llm.remembered import held
+
 # A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 18
 _GROUP = 64
@@ -68,14 +71,15 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with a vocabulary that never joins characters across white space.
 
-    Each word is encoded once and then remembered. New words are encoded
-    together, with a control character between them whose single id shows
-    where one ends.
+    Each word is encoded once and then remembered. New words that are not
+    plain are encoded together, with a control character between them whose
+    single id shows where one ends.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._plain = PlainWords(self._tokenizer, vocabulary)
         self._between = self._ids(_BETWEEN)[0]
         self._known: dict[str, bytes] = {}
 
@@ -84,6 +88,11 @@ class WordEncoder:
         return np.array(encoded.ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
+        plain = self._plain.encode(words)
+        self._known.update(plain)
+        if len(plain) == len(words):
+            return
+        words = [word for word in words if word not in plain]
         ids = self._ids(f" {_BETWEEN} ".join(words))
         ends = np.append(np.flatnonzero(ids == self._between), len(ids))
         if len(ends) == len(words):
@@ -96,23 +105,15 @@ class WordEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self._known)
+        own = dict.fromkeys(words)  # a small table, which is faster to read than that of all known words
+        own.update(zip(own, list(map(self._known.get, own))))
+        new = [word for word, ids in own.items() if ids is None]
         if new:
             if len(self._known) + len(new) > MEMORY:
                 self._known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
-
-
-_loaded: list = [None, None]
-
-
-def _encoder(shared) -> WordEncoder:
-    """The worker's encoder for a broadcast vocabulary, built once per process."""
-    if _loaded[0] is not shared.value:
-        _loaded[:] = shared.value, WordEncoder(shared.value)
-    return _loaded[1]
+            self._learn(new)
+            own.update(zip(new, map(self._known.__getitem__, new)))
+        return np.frombuffer(b"".join(map(own.__getitem__, words)), np.uint32)
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, path: str) -> None:
@@ -128,7 +129,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, path: str) -> No
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(shared), np.array([end_id], np.uint32)
+        encoder, end = held(WordEncoder, shared.value), np.array([end_id], np.uint32)
         part = TaskContext.get().partitionId()
         block = first = size = 0
         doc_ids, pieces, ends = [], [], []
