@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cirrus.llm.common import shared_folder
+from cirrus.llm.plain_words import PlainWords, byte_letters
+from cirrus.llm.remembered import held
 
 # Texts are aligned in portions of about this many characters, which bounds a worker's memory.
 PORTION = 400_000
@@ -37,24 +39,15 @@ LONGEST_REMEMBERED = 64
 _SPACED = re.compile(r"(?<=[^\s▁])(?= \w)").split
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters by which byte-level vocabularies write each byte.
-
-    Bytes that print as one character in Latin-1 stand for themselves; the
-    others take the letters from U+0100 on, in order.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in set(plain)]
-    return {chr(byte): byte for byte in plain} | {chr(0x100 + at): byte for at, byte in enumerate(others)}
-
-
 class Aligner:
     """Aligns a byte-level tokenizer (first) with a piece model (second)."""
 
-    def __init__(self, vocabulary: str, model: bytes):
+    def __init__(self, files: tuple[str, bytes]):
+        vocabulary, model = files
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self._first = Tokenizer.from_str(vocabulary)
         self._first.encode_special_tokens = True
+        self._plain = PlainWords(self._first, vocabulary)
         self._second = SentencePieceProcessor(model_proto=model)
         letters = byte_letters()
         entries = self._first.get_vocab()
@@ -82,22 +75,31 @@ class Aligner:
 
     def _learn(self, stretches: list[str]) -> None:
         """Align new stretches, all at once; one that either side doesn't give back byte for byte is None."""
-        encoded = []
-        firsts = self._first.encode_batch_fast(stretches, add_special_tokens=False)
+        first = self._plain.encode(stretches)
+        odd = [stretch for stretch in stretches if stretch not in first]
+        first.update(zip(odd, [np.array(one.ids, np.uint32).tobytes() for one in self._first.encode_batch_fast(
+            odd, add_special_tokens=False)]))
+        firsts = [first[stretch] for stretch in stretches]
         seconds = self._second.encode([stretch[1:] for stretch in stretches], num_threads=1)
+        whole = [stretch.encode() for stretch in stretches]
         first_bytes, second_bytes = self._first_bytes.__getitem__, self._second_bytes.__getitem__
-        for stretch, first, second in zip(stretches, firsts, seconds):
-            first, whole = first.ids, stretch.encode()
-            if b"".join(map(first_bytes, first)) == b"".join(map(second_bytes, second)) == whole:
-                encoded.append((stretch, first, second))
-            else:
-                self._known[stretch] = None
-        if not encoded:
+        while stretches:
+            n_a, n_b, size = (np.array(list(map(len, rows))) for rows in (firsts, seconds, whole))
+            n_a //= 4
+            a = np.frombuffer(b"".join(firsts), np.uint32).astype(np.int64)
+            b = np.fromiter(chain.from_iterable(seconds), np.int64)
+            a_end, b_end, stretch_end = np.cumsum(self._first_size[a]), np.cumsum(self._second_size[b]), np.cumsum(size)
+            if n_a.all() and n_b.all() and all(
+                    (ends[np.cumsum(n) - 1] == stretch_end).all() for ends, n in ((a_end, n_a), (b_end, n_b))) and (
+                    b"".join(map(first_bytes, a.tolist())) == b"".join(map(second_bytes, b.tolist())) == b"".join(whole)):
+                break
+            kept = [b"".join(map(first_bytes, memoryview(a).cast("I"))) == b"".join(map(second_bytes, b)) == text
+                    for a, b, text in zip(firsts, seconds, whole)]
+            self._known.update((stretch, None) for stretch, good in zip(stretches, kept) if not good)
+            stretches, firsts, seconds, whole = (
+                list(compress(rows, kept)) for rows in (stretches, firsts, seconds, whole))
+        else:
             return
-        n_a, n_b = (np.array([len(row[side]) for row in encoded]) for side in (1, 2))
-        a, b = (np.fromiter(chain.from_iterable([row[side] for row in encoded]), np.int64) for side in (1, 2))
-        a_end, b_end = np.cumsum(self._first_size[a]), np.cumsum(self._second_size[b])
-        stretch_end = a_end[np.cumsum(n_a) - 1]
         cut = np.intersect1d(a_end, b_end, assume_unique=True)  # every stretch ends at one
         # Between two neighbouring ends of any side lies exactly one link.
         link_end = np.sort(np.concatenate([a_end, b_end]))
@@ -113,7 +115,7 @@ class Aligner:
         groups = self._groups(a, b, plain, a_group, b_group, a_first, n_groups)
         same, pairs = (_parts(values, np.searchsorted(ends, stretch_end, "right")) for values, ends in (
             (a[a_first[plain]], cut[plain]), (pair, link_end[odd])))
-        self._known.update(zip([row[0] for row in encoded],
+        self._known.update(zip(stretches,
                                zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), groups, same, pairs)))
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
@@ -180,14 +182,6 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
            "same array<bigint>, pairs array<bigint>, times array<bigint>")
 _NAMES = [column.split()[0] for column in ALIGNED.split(", ")]
-_loaded: list = [None, None]
-
-
-def _aligner(shared) -> Aligner:
-    """The worker's aligner for two broadcast vocabularies, built once per process."""
-    if _loaded[0] is not shared.value:
-        _loaded[:] = shared.value, Aligner(*shared.value)
-    return _loaded[1]
 
 
 def align_documents(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
@@ -209,7 +203,7 @@ def align_documents(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(shared)
+        aligner = held(Aligner, shared.value)
         for batch in batches:
             start, size, texts = 0, 0, []
             for row, text in enumerate(batch.column(1), 1):
@@ -240,7 +234,7 @@ def with_link_counts(aligned: DataFrame, vocabulary: str, model: bytes) -> DataF
     path = shared_folder(spark, "alignment")
     aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/links")
     table = spark.read.parquet(f"{path}/links")
-    same = Aligner(vocabulary, model).same
+    same = Aligner((vocabulary, model)).same
     size = len(same)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
