@@ -4,9 +4,9 @@ Both tokenizers cut the same bytes. Where both cut, a group ends; within a
 group every token of one side is linked to those of the other whose bytes it
 overlaps. Most groups hold one token of each side with the same bytes. An
 array gives, for each id of the first vocabulary, the id of the second with
-the same bytes; such groups are recognised by it and counted in vectors as
-long as the vocabulary. Only the links of other groups are shuffled by pair
-of ids.
+the same bytes; such groups are recognised by it and noted by their first id
+alone. To count links across a table, slices of it exchange each different
+pair of ids once.
 
 Both sides also cut where a word starts behind a single space, so each
 stretch between such places is aligned once per worker and remembered.
@@ -21,20 +21,28 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cirrus.llm.common import shared_folder
+from cirrus.llm.common import persisted
 from cirrus.llm.plain_words import PlainWords, byte_letters
 from cirrus.llm.remembered import held
+from cirrus.llm.slices import bucket_count, by_bucket, packed, unpacked
 
 # Texts are aligned in portions of about this many characters, which bounds a worker's memory.
 PORTION = 400_000
-# Stretches that a worker remembers. Longer ones are aligned anew each time.
-MEMORY = 150_000
+# Stretches that a worker remembers. Once there are more, those met again since the last time stay,
+# up to this share. Longer ones are aligned anew each time.
+MEMORY = 250_000
+STAYING = 0.75
 LONGEST_REMEMBERED = 64
+# Links are counted in slices of about this many, which bounds a worker's memory too.
+SLICE_LINKS = 2_000_000
+# A row counts as this many more, so that rows without links fill slices too.
+ROW_LINKS = 20
 # No token of the first tokenizer reaches over the start of a word behind a single space.
 _SPACED = re.compile(r"(?<=[^\s▁])(?= \w)").split
 
@@ -72,6 +80,7 @@ class Aligner:
         reaching = any(re.search("[^▁]▁", piece) for piece in pieces if len(piece) > 1)
         self._stretches = (lambda text: [text]) if reaching else _SPACED
         self._known: dict[str, tuple[int, int, int, str, bytes, bytes] | None] = {}
+        self._met_again: set[str] = set()
 
     def _learn(self, stretches: list[str]) -> None:
         """Align new stretches, all at once; one that either side doesn't give back byte for byte is None."""
@@ -114,7 +123,7 @@ class Aligner:
         n_groups = np.diff(np.searchsorted(cut, stretch_end, "right"), prepend=0)
         groups = self._groups(a, b, plain, a_group, b_group, a_first, n_groups)
         same, pairs = (_parts(values, np.searchsorted(ends, stretch_end, "right")) for values, ends in (
-            (a[a_first[plain]], cut[plain]), (pair, link_end[odd])))
+            (a[a_first[plain]].astype(np.int32), cut[plain]), (pair, link_end[odd])))
         self._known.update(zip(stretches,
                                zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), groups, same, pairs)))
 
@@ -123,9 +132,12 @@ class Aligner:
         parts = [self._stretches(" " + text) if text else [] for text in texts]
         distinct = set(chain.from_iterable(parts))
         new = distinct.difference(self._known)
+        old = distinct - new
+        self._met_again |= old
         if len(self._known) + len(new) > MEMORY:
-            self._known.clear()
-            new = distinct
+            staying = self._met_again if len(self._met_again) + len(new) <= STAYING * MEMORY else old
+            self._known = {stretch: self._known[stretch] for stretch in staying}
+            self._met_again = set()
         self._learn(list(new))
         rows, same, pairs = [], [], []
         for stretches in parts:
@@ -142,7 +154,7 @@ class Aligner:
         for stretch in new:
             if len(stretch) > LONGEST_REMEMBERED:
                 del self._known[stretch]
-        n_same, n_pairs = (np.array([len(data) // 8 for data in column]) for column in (same, pairs))
+        n_same, n_pairs = np.array(list(map(len, same))) // 4, np.array(list(map(len, pairs))) // 8
         pair, number = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
         owner = np.repeat(np.arange(len(texts)), n_pairs)
         keyed, times = np.unique(owner * max(len(pair), 1) + number, return_counts=True)
@@ -150,7 +162,7 @@ class Aligner:
         sizes = np.bincount(owner, minlength=len(texts))
         n_a, n_b, n_groups, groups = zip(*rows)
         return [*map(pa.array, (n_a, n_b, n_groups, n_same + n_pairs)), pa.array(groups),
-                _lists(np.frombuffer(b"".join(same), np.int64), n_same),
+                _lists(np.frombuffer(b"".join(same), np.int32), n_same),
                 _lists(pair[number], sizes), _lists(times, sizes)]
 
     def _groups(self, a: np.ndarray, b: np.ndarray, plain: np.ndarray, a_group: np.ndarray, b_group: np.ndarray,
@@ -171,16 +183,16 @@ class Aligner:
 
 def _parts(values: np.ndarray, limits: np.ndarray) -> list[bytes]:
     """``values`` up to each limit from the one before, as bytes."""
-    data, ends = values.tobytes(), (8 * limits).tolist()
+    data, ends = values.tobytes(), (values.itemsize * limits).tolist()
     return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, pa.int64()))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
 ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
-           "same array<bigint>, pairs array<bigint>, times array<bigint>")
+           "same array<int>, pairs array<bigint>, times array<bigint>")
 _NAMES = [column.split()[0] for column in ALIGNED.split(", ")]
 
 
@@ -217,8 +229,86 @@ def align_documents(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {ALIGNED}")
 
 
-def _vector(column: pa.Array, size: int) -> np.ndarray:
-    return np.bincount(column.flatten().to_numpy(zero_copy_only=False), minlength=size)
+def _flat(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False)
+
+
+def _slice_columns(rows: pa.RecordBatch, same: np.ndarray, kept: list[str]) -> list[pa.Array]:
+    """One row of :func:`_sliced`, but for its number."""
+    plain, pairs, times = map(_flat, map(rows.column, ("same", "pairs", "times")))
+    number = np.bincount(plain, minlength=len(same))
+    ids = np.flatnonzero(number)
+    alike = (ids << 32) | same[ids]
+    others, which = np.unique(pairs, return_inverse=True)
+    keys = np.union1d(alike, others)
+    place = np.zeros(len(same), np.uint32)
+    place[ids] = np.searchsorted(keys, alike)
+    links = np.concatenate([place[plain], np.searchsorted(keys, others).astype(np.uint32)[which]])
+    totals = np.zeros(len(keys), np.int64)
+    totals[place[ids]] = number[ids]
+    np.add.at(totals, links[len(plain):], times)
+    times = np.concatenate([np.ones(len(plain), np.uint32), times.astype(np.uint32)])
+    sizes = np.concatenate([rows.column(name).value_lengths().to_numpy() for name in ("same", "pairs")])
+    held = pa.StructArray.from_arrays(list(map(rows.column, kept)), names=kept)
+    return [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), held),
+            *(pa.array([packed(values)]) for values in (keys, totals, links, times, sizes.astype(np.uint32)))]
+
+
+def _sliced(aligned: DataFrame, same: np.ndarray, kept: list[str]) -> DataFrame:
+    """``aligned`` in slices of about :data:`SLICE_LINKS` links.
+
+    ``rows`` holds the columns ``kept``. ``keys`` are the slice's different
+    pairs of ids in ascending order and ``totals`` their links in it.
+    ``links`` gives places in ``keys``, each for as many links as ``times``
+    says: first those of groups of equal bytes, then the others, both row by
+    row. ``sizes`` says how many each row has, in the same order.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def closed() -> pa.RecordBatch:
+            (rows,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
+            return pa.RecordBatch.from_arrays([pa.array([number]), *_slice_columns(rows, same, kept)], names=names)
+
+        for batch in batches:
+            ends, start = np.cumsum(batch.column("n_links").to_numpy() + ROW_LINKS), 0
+            while start < len(batch):
+                before = ends[start - 1] if start else 0
+                stop = min(int(np.searchsorted(ends, before + SLICE_LINKS - size)) + 1, len(batch))
+                parts.append(batch.slice(start, stop - start))
+                size, start = size + ends[stop - 1] - before, stop
+                if size >= SLICE_LINKS:
+                    yield closed()
+                    number, parts, size = number + 1, [], 0
+        if parts:
+            yield closed()
+
+    binary = ["keys", "totals", "links", "times", "sizes"]
+    names = ["slice", "rows", *binary]
+    schema = StructType().add("slice", "long").add("rows", ArrayType(aligned.select(*kept).schema))
+    for name in binary:
+        schema = schema.add(name, "binary")
+    return persisted(aligned.mapInArrow(run, schema))
+
+
+def _by_second(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each pair, which its second id names, and the pairs' order by bucket."""
+    bucket = (keys & 0xFFFFFFFF) % buckets
+    return bucket, np.argsort(bucket, kind="stable")
+
+
+def _count_bucket(table: pa.Table) -> pa.Table:
+    """Twice the count of each pair that a slice asks for, plus 1 if it is the highest of the second id."""
+    asked = [unpacked(keys.as_py(), np.int64) for keys in table["keys"]]
+    pair, number = np.unique(np.concatenate(asked), return_inverse=True)
+    count = np.zeros(len(pair), np.int64)
+    np.add.at(count, number, np.concatenate([unpacked(totals.as_py(), np.int64) for totals in table["totals"]]))
+    second, group = np.unique(pair & 0xFFFFFFFF, return_inverse=True)
+    highest = np.zeros(len(second), np.int64)
+    np.maximum.at(highest, group, count)
+    found = (2 * count + (count == highest[group]))[number]
+    answers = np.split(found, np.cumsum(list(map(len, asked)))[:-1])
+    return pa.table({"slice": table["slice"], "bucket": table["bucket"], "counts": pa.array(map(packed, answers), pa.binary())})
 
 
 def with_link_counts(aligned: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
@@ -227,61 +317,39 @@ def with_link_counts(aligned: DataFrame, vocabulary: str, model: bytes) -> DataF
     The count of a pair of ids is the number of links in the table that join
     them. ``count_sum`` adds up the counts of a row's links; ``n_best`` is the
     number of its links whose count is the highest of their second id. Other
-    columns are kept. The table is written to the shared checkpoint folder
-    first, so that no text is encoded twice.
+    columns are kept.
+
+    Rows are packed into slices, which are kept in the shared checkpoint
+    folder, so that no text is encoded twice. A slice sends each different
+    pair once, to the bucket of the pair's second id, and gets its count back.
+    What is exchanged thus grows with the table, whatever its size.
     """
-    spark = aligned.sparkSession
-    path = shared_folder(spark, "alignment")
-    aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/links")
-    table = spark.read.parquet(f"{path}/links")
-    same = Aligner((vocabulary, model)).same
-    size = len(same)
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            counts += _vector(batch.column(0), size)
-        (ids,) = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array((ids << 32) | same[ids]), pa.array(counts[ids])], names=["pair", "n"])
-
-    # One row per id and task at most, whatever the number of texts.
-    plain = table.select("same").mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    plain.write.parquet(f"{path}/plain")
-    plain = spark.read.parquet(f"{path}/plain")
-    links = table.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
-        "row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    counts = (links.groupBy("pair").agg(F.sum("times").alias("n")).unionByName(plain)
-              .groupBy("pair").agg(F.sum("n").alias("count"))
-              .withColumn("second", F.col("pair").bitwiseAND(0xFFFFFFFF)))
-    counts.write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
-    highest = counts.groupBy("second").agg(F.max("count").alias("highest"))
-    counts = counts.join(highest, "second").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-
-    # At most one row per id of the first vocabulary comes to the driver.
-    known = counts.join(plain.select("pair"), "pair", "left_semi").toPandas()
-    ids = known["pair"].to_numpy(np.int64) >> 32
-    count, best = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    count[ids], best[ids] = known["count"], known["best"]
-    vectors = spark.sparkContext.broadcast((count, best))
-    kept = [name for name in table.columns if name not in ("same", "pairs", "times")]
-    summed_schema = table.select(*kept).schema.add("plain_sum", "long").add("plain_best", "long")
-
-    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kept = [name for name in aligned.columns if name not in ("same", "pairs", "times")]
+    slices = _sliced(aligned, Aligner((vocabulary, model)).same, kept)
+    buckets = bucket_count(slices)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("same")
-            limits = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-            sums = [np.diff(np.append(0, np.cumsum(vector[lists.flatten().to_numpy()]))[limits])
-                    for vector in vectors.value]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, sums)],
-                                             names=[*kept, "plain_sum", "plain_best"])
-
-    rows = table.drop("pairs", "times").mapInArrow(summed, summed_schema)
-    others = links.join(counts, "pair").groupBy("row").agg(
-        F.sum(F.col("times") * F.col("count")).alias("odd_sum"),
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("odd_best"))
-    zero = F.lit(0)
-    return (rows.join(others, "row", "left")
-            .withColumn("n_best", F.col("plain_best") + F.coalesce("odd_best", zero))
-            .withColumn("count_sum", F.col("plain_sum") + F.coalesce("odd_sum", zero))
-            .drop("row", "plain_sum", "plain_best", "odd_sum", "odd_best"))
+            for number, *data in zip(*(column.to_pylist() for column in batch.columns)):
+                keys, totals = (unpacked(values, np.int64) for values in data)
+                bucket, order = _by_second(keys, buckets)
+                for columns in by_bucket(number, bucket[order], keys[order], totals[order]):
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["bucket", "slice", "keys", "totals"])
+
+    def answer(one: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = one["rows"].combine_chunks().flatten().flatten()
+        keys = unpacked(one["keys"][0].as_py(), np.int64)
+        links, times, sizes = (unpacked(one[name][0].as_py(), np.uint32) for name in ("links", "times", "sizes"))
+        found = np.zeros(len(keys), np.int64)
+        if len(keys):
+            found[_by_second(keys, buckets)[1]] = np.concatenate(
+                [unpacked(counts.as_py(), np.int64) for counts in answers.sort_by("bucket")["counts"]])
+        limits = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        best, count = (np.diff(np.append(0, np.cumsum(values[links] * times))[limits]).reshape(2, -1).sum(0)
+                       for values in (found & 1, found >> 1))
+        return pa.table([*rows, pa.array(best), pa.array(count)], names=[*kept, "n_best", "count_sum"])
+
+    counts = (slices.select("slice", "keys", "totals").mapInArrow(ask, "bucket bigint, slice bigint, keys binary, totals binary")
+              .groupBy("bucket").applyInArrow(_count_bucket, "slice bigint, bucket bigint, counts binary"))
+    return slices.groupBy("slice").cogroup(counts.groupBy("slice")).applyInArrow(
+        answer, aligned.select(*kept).schema.add("n_best", "long").add("count_sum", "long"))

@@ -9,8 +9,9 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from cirrus.llm import token_alignment
 from cirrus.llm.queries import piece_model
-from cirrus.llm.token_alignment import align_documents, byte_letters, with_link_counts
+from cirrus.llm.token_alignment import Aligner, align_documents, byte_letters, with_link_counts
 
 ODD_TEXTS = [None, "", " ", "  two  spaces \n\n line", "<s>x</s><unk><|endoftext|>", "a▁b keeps no bytes", "z \x1c \x00 y",
              "漢字😀 é ①\r\n", "aaaaaaaaaaaaaaa " * 3, "antidisestablishmentarianism 1234567 ...!"]
@@ -61,3 +62,30 @@ def test_alignment_equals_all_pairs(spark, docs, vocabularies):
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum")
     assert {r.doc_id: tuple(r[1:]) for r in got.collect()} == plain_alignment(dict(enumerate(texts)), *both)
     assert with_link_counts(align_documents(table.where("false"), *both), *both).count() == 0
+
+
+def test_counts_join_many_slices_without_choosing_a_join_by_size(spark, docs, vocabularies, monkeypatch):
+    monkeypatch.setattr(token_alignment, "SLICE_LINKS", 40)
+    with open(os.path.join(vocabularies, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        both = file.read(), piece_model()
+    rng = random.Random(12)
+    texts = [None, "", *["".join(rng.choices(["the ", "ing", " ", "é", "tion", "01", ". "], k=rng.randrange(90))) for _ in range(60)]]
+    got = with_link_counts(align_documents(docs(*enumerate(texts)).repartition(3), *both), *both)
+    rows = {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups, r.n_best, r.count_sum) for r in got.collect()}
+    assert rows == plain_alignment(dict(enumerate(texts)), *both)
+    # A join that is broadcast for small tables only makes the exchanged data leap as the table grows.
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_full_memory_keeps_what_recurs_and_changes_no_result(vocabularies, monkeypatch):
+    with open(os.path.join(vocabularies, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        aligner = Aligner((file.read(), piece_model()))
+    rng = random.Random(13)
+    portions = [[None, "the same words", " ".join(f"{rng.randrange(10**6)}x" for _ in range(rng.randrange(1, 30)))] for _ in range(40)]
+    expected = [aligner.align(texts) for texts in portions]
+    monkeypatch.setattr(token_alignment, "MEMORY", 40)
+    aligner._known.clear()
+    learnt, learn = [], aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda stretches: (learnt.extend(stretches), learn(stretches)))
+    assert [aligner.align(texts) for texts in portions] == expected
+    assert len(aligner._known) <= 40 and learnt.count(" same") == 1
