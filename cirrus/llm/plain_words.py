@@ -12,6 +12,8 @@ import json
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
@@ -19,11 +21,17 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 _ALONE, _BEHIND_SPACE = re.compile("[!-~À-ÿ]+").fullmatch, re.compile(" [!-~À-ÿ]+").fullmatch
 _OTHER = re.compile("[^\n!-~À-ÿ]").search
 _ACCENTED = re.compile("[ À-ÿ]").sub
+# Plain letters, and behind them any marks but apostrophes, which may belong with letters.
+_MARKS = "".join(chr(code) for code in range(0x21, 0x7F) if not chr(code).isalnum() and chr(code) != "'")
+_MARKED = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(_MARKS)}]*$"
+_PART = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]*[{re.escape(_MARKS)}]*").fullmatch
 # What these do to a word is nothing, or to write it in lower case.
 _IDLE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
 _LOWER = {"type": "Lowercase"}
 # How byte-level vocabularies split a text unless they name another pattern.
 _USUAL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How vocabularies of whole words do, which leave out spaces.
+_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Words that the model gets at once.
 TOGETHER = 100
 
@@ -69,6 +77,8 @@ class PlainWords:
         self._between, self._plain = ("", _BEHIND_SPACE) if pattern == _USUAL else (" ", _ALONE)
         added = [] if tokenizer.encode_special_tokens else [re.escape(token["content"]) for token in content["added_tokens"]]
         self._added = re.compile("|".join(added)).search if added else None
+        self._cuts_marks = self._split is not None and pattern == _WITHOUT_SPACES and not any(
+            _PART(token["content"]) for token in content["added_tokens"])
         letters = {byte: letter for letter, byte in byte_letters().items()}
         self._letters = {char: "".join(map(letters.__getitem__, char.encode())) for char in map(chr, [32, *range(0xC0, 0x100)])}
         suffix = len(content["model"].get("end_of_word_suffix") or "")
@@ -79,15 +89,38 @@ class PlainWords:
         self._model = Tokenizer(tokenizer.model)
         self._model.pre_tokenizer = WhitespaceSplit()
 
+    def parts(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Parts that give the ids of ``words``, and the number of parts before each word and in all.
+
+        Marks behind a word of plain letters are a part of their own, and the
+        letters are in lower case if the vocabulary has no others, so that far
+        fewer parts than words differ. Other words are one part, unchanged.
+        """
+        if not self._cuts_marks:
+            return words, np.arange(len(words) + 1)
+        marked = pc.match_substring_regex(words, _MARKED)
+        if self._lower:
+            words = pc.if_else(marked, pc.utf8_lower(words), words)
+        _, limits, data = words.buffers()
+        limits = np.frombuffer(limits, np.int32)[words.offset:words.offset + len(words) + 1]
+        cuts = limits[:-1] + np.asarray(pc.binary_length(pc.utf8_rtrim(words, _MARKS)))
+        cut = np.asarray(marked) & (cuts < limits[1:])
+        limits = np.sort(np.concatenate([limits, cuts[cut]]))
+        return (pa.StringArray.from_buffers(len(limits) - 1, pa.py_buffer(limits), data),
+                np.concatenate([[0], np.cumsum(1 + cut)]))
+
     def encode(self, words: list[str]) -> dict[str, bytes]:
         """Ids, as unsigned 32-bit integers, of the plain ones among different ``words``.
 
         A plain word has printable Latin-1 characters only, behind one space
         if the vocabulary's tokens begin with it.
         """
-        lines = "\n".join(words)
-        if self._split is None or self._added and self._added(lines):
+        if self._split is None:
             return {}
+        lines = "\n".join(words)
+        if self._added and self._added(lines):
+            words = [word for word in words if not self._added(word)]
+            lines = "\n".join(words)
         alone = self._between and "" not in words and lines.count("\n") < len(words) and not _OTHER(lines)
         plain, known = words if alone else list(filter(self._plain, words)), {}
         for start in range(0, len(plain), TOGETHER):

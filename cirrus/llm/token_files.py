@@ -25,6 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,12 +33,17 @@ from tokenizers import Tokenizer
 
 from cirrus.llm.plain_words import PlainWords
 from cirrus.llm.remembered import held
+from cirrus.llm.words import text_slices
 
 # A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 18
 _GROUP = 64
 # Words that a worker remembers.
 MEMORY = 1_000_000
+# Texts are encoded in slices of about this size.
+SLICE_BYTES = 8_000_000
+# New words other than plain ones that the library gets at once.
+TOGETHER = 1000
 _BETWEEN = "\x01"
 
 
@@ -68,12 +74,20 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return ids.reshape(-1)[start - group * _GROUP:stop - group * _GROUP].astype(np.uint32)
 
 
+def joined(values: pa.Array, limits: np.ndarray) -> pa.Array:
+    """Entries ``limits[i]`` to ``limits[i + 1]`` of a large binary array without nulls, as one entry each."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[np.asarray(limits)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(limits) - 1, [None, pa.py_buffer(offsets), data])
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary that never joins characters across white space.
 
-    Each word is encoded once and then remembered. New words that are not
-    plain are encoded together, with a control character between them whose
-    single id shows where one ends.
+    Words are looked up once for a whole slice of texts, without the marks
+    behind them. Each is encoded once and then remembered. New words that are
+    not plain are encoded together, with a control character between them
+    whose single id shows where one ends.
     """
 
     def __init__(self, vocabulary: str):
@@ -90,9 +104,11 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         plain = self._plain.encode(words)
         self._known.update(plain)
-        if len(plain) == len(words):
-            return
-        words = [word for word in words if word not in plain]
+        others = [word for word in words if word not in plain]
+        for start in range(0, len(others), TOGETHER):
+            self._learn_others(others[start:start + TOGETHER])
+
+    def _learn_others(self, words: list[str]) -> None:
         ids = self._ids(f" {_BETWEEN} ".join(words))
         ends = np.append(np.flatnonzero(ids == self._between), len(ids))
         if len(ends) == len(words):
@@ -103,17 +119,34 @@ class WordEncoder:
         else:  # a word holds the control character itself
             self._known.update((word, self._ids(word).tobytes()) for word in words)
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        own = dict.fromkeys(words)  # a small table, which is faster to read than that of all known words
-        own.update(zip(own, list(map(self._known.get, own))))
-        new = [word for word, ids in own.items() if ids is None]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes."""
+        every = words.dictionary_encode()
+        different = every.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, different))
+        new = [word for word, ids in zip(different, found) if ids is None]
         if new:
             if len(self._known) + len(new) > MEMORY:
                 self._known.clear()
             self._learn(new)
-            own.update(zip(new, map(self._known.__getitem__, new)))
-        return np.frombuffer(b"".join(map(own.__getitem__, words)), np.uint32)
+            learned = map(self._known.__getitem__, new)
+            found = [next(learned) if ids is None else ids for ids in found]
+        return pa.array(found, pa.large_binary()).take(every.indices)
+
+    def encode(self, text: str) -> np.ndarray:
+        return next(self.encode_all(pa.array([text])))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null text has none."""
+        for row, _, limits in text_slices(texts, SLICE_BYTES):
+            some = texts.slice(row, len(limits) - 1).cast(pa.string()).fill_null("")
+            words = pc.split_pattern(pc.replace_substring(some, "\n", " "), " ")
+            every = words.flatten().dictionary_encode()
+            parts, first = self._plain.parts(every.dictionary)
+            ids = joined(self._look_up(parts), first).take(every.indices)
+            ends, data = joined(ids, words.offsets).buffers()[1:]
+            ends, ids = np.frombuffer(ends, np.int64) // 4, np.frombuffer(data or b"", np.uint32)
+            yield from (ids[start:end] for start, end in zip(ends, ends[1:]))
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, path: str) -> None:
@@ -146,8 +179,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, path: str) -> No
                 ("part", pa.int32()), ("block", pa.int32()), ("first", pa.int64()), ("width", pa.int32()),
                 ("doc_ids", pa.list_(batch.schema.field(0).type)), ("ends", pa.list_(pa.int64())),
                 ("packed", pa.binary())])
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "")
+            for doc_id, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
                 pieces += ids, end
                 size += len(ids) + 1
                 doc_ids.append(doc_id.as_py())
